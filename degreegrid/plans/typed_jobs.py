@@ -29,8 +29,12 @@ def part_supplier_edges(lineitem: DataFrame) -> DataFrame:
 
 
 def typed_two_hop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per supplier, the number of customer -> part -> supplier paths."""
+    """Per supplier, the number of customer -> part -> supplier paths.
+
+    A line item without a supplier still ends paths; they are reported under a
+    null supplier so that the counts add up to the total number of paths.
+    """
     orders = spark.read.parquet(table_path(tables_dir, "orders"))
     lineitem = spark.read.parquet(table_path(tables_dir, "lineitem"))
     counts = per_end_counts(customer_part_edges(orders, lineitem), part_supplier_edges(lineitem))
-    return counts.where(F.col("c").isNotNull()).select(F.col("c").alias("supplier"), "path_count")
+    return counts.select(F.col("c").alias("supplier"), "path_count")
