@@ -213,3 +213,23 @@ def salt1d_count(
 def algebraic_count(profile: DataFrame) -> DataFrame:
     """One row ``path_count = sum(in_deg * out_deg)``: the path count without listing a path."""
     return profile.agg(F.coalesce(F.sum("work"), F.lit(0)).cast("bigint").alias("path_count"))
+
+
+def plan_counts(
+    edges: DataFrame, lookup: SizedLookup | None, lookup_1d: SizedLookup | None, partitions: int | None = None
+) -> DataFrame:
+    """``(plan, path_count)`` for the plain, branch, unified and 1-D salted plans on one edge bag.
+
+    Each plan is evaluated as written (none is derived from another), so the
+    rows agree only if every plan is exact.
+    """
+    rows = [
+        count_paths(plain_paths(edges)).select(F.lit("plain").alias("plan"), "path_count"),
+        branch_count(edges, lookup, partitions=partitions).select(F.lit("branch").alias("plan"), "path_count"),
+        count_paths(unified_paths(edges, lookup, partitions=partitions)).select(F.lit("unified").alias("plan"), "path_count"),
+        salt1d_count(edges, lookup_1d, partitions=partitions).select(F.lit("salt1d").alias("plan"), "path_count"),
+    ]
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out
