@@ -83,21 +83,34 @@ def write_ratings_csv(raw: DataFrame, path: str) -> None:
     """Write the four raw text fields as comma-separated text without a header.
 
     A null field is written as an empty unquoted field and an empty string as a
-    quoted empty string, so both read back as they were.
+    quoted empty string, so both read back as they were; surrounding white
+    space is written as is.
     """
-    raw.select("src", "dst", "rating", "time").write.mode("errorifexists").option("header", False).option(
-        "nullValue", None
-    ).option("emptyValue", '""').csv(path)
+    (
+        raw.select("src", "dst", "rating", "time")
+        .write.mode("errorifexists")
+        .option("header", False)
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless rating CSV positionally as four text columns, with no schema inference."""
+    """Read headerless rating CSV positionally as four text columns, with no schema inference.
+
+    An unquoted empty field is a missing value (null); a quoted empty field
+    is empty text. The null marker is set to a character that text never
+    holds so that empty text is not mistaken for a missing value.
+    """
     return (
         spark.read.schema(RAW_RATING_SCHEMA)
         .option("header", False)
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .csv(path)
     )
