@@ -355,3 +355,12 @@ def daily_intake(hub_rows: DataFrame) -> DataFrame:
     return hub_rows.groupBy(F.col("dst").alias("hub"), utc_day(F.col("created_at"), tz).alias("day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("follows")
     )
+
+
+def two_hop_plan_compare(
+    spark: SparkSession, tables_dir: str, theta: int = DEFAULT_THETA, cells: int = DEFAULT_CELLS
+) -> DataFrame:
+    """Path count of every plan on the follow graph, side by side; all rows must agree."""
+    e = _edges(spark, tables_dir)
+    profile = degree_profile(e)
+    return T.plan_counts(e, _hub_lookup(profile, theta, cells), _hub_lookup(profile, theta, cells, "salt1d"))
