@@ -19,20 +19,20 @@ def parse_vertex_id(c: Column) -> Column:
     ``' 123'`` parses (white space is trimmed); ``'u123'``, ``'123.0'``, ``'+1'``
     and out-of-range digit strings are null.
     """
-    t = strip_space(c)
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+    digits = F.regexp_extract(c, r"^\s*([0-9]+)\s*$", 1)
+    return F.when(digits != "", digits.try_cast("bigint"))
 
 
 def parse_rating(c: Column) -> Column:
     """A signed rating from text: an integer in -10..10 other than 0, else null.
 
-    A leading ``+`` and a fraction made only of zeros (``'3.0'``) are accepted;
-    ``'NaN'``, ``'ten'``, ``'11'``, ``'+-3'`` and empty text are not.
+    A leading ``+`` and a fraction made only of zeros (``'3.0'``) are accepted,
+    also in front of a negative value (``'+-3'`` reads as -3); ``'NaN'``,
+    ``'ten'``, ``'11'``, ``'3.5'`` and empty text are not.
     """
-    t = strip_space(c)
-    whole = F.regexp_extract(t, r"^\+?(-?[0-9]+)(\.0+)?$", 1)
-    v = F.when(t.rlike(r"^\+?-?[0-9]+(\.0+)?$"), whole.try_cast("int"))
-    return F.when((v >= -10) & (v <= 10) & (v != 0), v)
+    whole = F.regexp_extract(c, r"^\s*\+?(-?[0-9]+)(?:\.0+)?\s*$", 1)
+    v = F.when(whole != "", whole.try_cast("int"))
+    return F.when(v.between(-10, 10) & (v != 0), v)
 
 
 def parse_epoch_or_iso(c: Column) -> Column:

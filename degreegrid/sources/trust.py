@@ -62,8 +62,12 @@ def quarantined_ratings(raw: DataFrame) -> DataFrame:
 
 def trust_edges(raw: DataFrame) -> DataFrame:
     """Directed trust edges ``(src, dst)``: valid ratings greater than 0, repeats and self-ratings kept."""
-    p = _parsed(raw)
-    return p.where(F.col("reason").isNull() & (F.col("rating") > 0)).select("src", "dst")
+    parsed = raw.select(
+        parse_vertex_id(F.col("src")).alias("src"),
+        parse_vertex_id(F.col("dst")).alias("dst"),
+        parse_rating(F.col("rating")).alias("rating"),
+    )
+    return parsed.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("rating") > 0)).select("src", "dst")
 
 
 def ingest_ratings(raw: DataFrame, out_dir: str) -> tuple[str, str]:
