@@ -87,6 +87,105 @@ SELECT a, c, score, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 10
 """
 
 
+# DuckDB over follows: the edge bag.
+FOLLOWS_EDGES_SQL = "SELECT src, dst FROM follows"
+
+# DuckDB over follows: every follow row with all its columns.
+FOLLOWS_ROWS_SQL = "SELECT src, dst, created_at, origin FROM follows"
+
+# DuckDB over follows: the degree profile with balanced grid shapes for P = 100 (building block).
+_PROFILE_GRID_SQL = """
+WITH ends AS (
+    SELECT dst AS id, 1 AS i, 0 AS o FROM follows WHERE dst IS NOT NULL
+    UNION ALL SELECT src, 0, 1 FROM follows WHERE src IS NOT NULL),
+d AS (SELECT id, CAST(SUM(i) AS BIGINT) AS in_deg, CAST(SUM(o) AS BIGINT) AS out_deg FROM ends GROUP BY id),
+g0 AS (SELECT id, in_deg, out_deg, in_deg * out_deg AS work,
+              GREATEST(1.0, LEAST(100.0, FLOOR(SQRT(in_deg * 100.0 / GREATEST(out_deg, 1))))) AS r0,
+              GREATEST(1.0, LEAST(100.0, FLOOR(SQRT(out_deg * 100.0 / GREATEST(in_deg, 1))))) AS s0 FROM d)
+SELECT id, in_deg, out_deg, work,
+       CAST(CASE WHEN r0 * s0 > 100 THEN GREATEST(1.0, FLOOR(r0 * SQRT(100.0 / (r0 * s0)))) ELSE r0 END AS INTEGER) AS r,
+       CAST(CASE WHEN r0 * s0 > 100 THEN GREATEST(1.0, FLOOR(s0 * SQRT(100.0 / (r0 * s0)))) ELSE s0 END AS INTEGER) AS s
+FROM g0
+"""
+
+# DuckDB over follows: balanced grids of the hubs (work > 1,000,000), P = 100.
+HUB_GRID_FLOOR_SQL = f"SELECT * FROM ({_PROFILE_GRID_SQL}) WHERE work > 1000000"
+
+# DuckDB over follows: the ten vertices with the most work, ranked, with their grids.
+TOP_HUBS_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY work DESC, id) AS INTEGER) AS rank, id, in_deg, out_deg, work, r, s
+FROM ({_PROFILE_GRID_SQL}) ORDER BY work DESC, id LIMIT 10
+"""
+
+# DuckDB over follows: rows shipped per hub without splitting, with 1-D salting and on the grid.
+GRID_COST_SQL = f"""
+SELECT id, r, s, in_deg + out_deg AS cost_none, in_deg + 100 * out_deg AS cost_1d,
+       in_deg * s + out_deg * r AS cost_2d,
+       CAST(in_deg + 100 * out_deg AS DOUBLE) / (in_deg * s + out_deg * r) AS ratio_1d_2d
+FROM ({HUB_GRID_FLOOR_SQL})
+"""
+
+# DuckDB over follows: extra rows the grid ships for all hubs.
+REPLICATION_OVERHEAD_SQL = f"""
+WITH g AS ({_PROFILE_GRID_SQL})
+SELECT COUNT(*) FILTER (WHERE work > 1000000) AS hubs,
+       CAST(COALESCE(SUM(CASE WHEN work > 1000000 THEN in_deg * (s - 1) + out_deg * (r - 1) ELSE 0 END), 0) AS BIGINT) AS extra_rows,
+       CAST(COALESCE(SUM(out_deg), 0) AS BIGINT) AS edges,
+       CASE WHEN SUM(out_deg) > 0 THEN SUM(CASE WHEN work > 1000000 THEN in_deg * (s - 1) + out_deg * (r - 1) ELSE 0 END) / SUM(out_deg) END AS overhead,
+       CAST(COALESCE(SUM(CASE WHEN work > 1000000 THEN work ELSE 0 END), 0) AS BIGINT) AS hub_work,
+       CAST(COALESCE(SUM(work), 0) AS BIGINT) AS total_work
+FROM g
+"""
+
+# DuckDB over follows: hub count and share of work per threshold.
+HUB_PATH_SHARE_SQL = f"""
+WITH g AS ({_PROFILE_GRID_SQL}), t AS (SELECT unnest([10000, 100000, 1000000, 10000000, 100000000]) AS theta)
+SELECT CAST(theta AS BIGINT) AS theta, COUNT(g.id) FILTER (WHERE g.work > theta) AS hubs,
+       CAST(COALESCE(SUM(CASE WHEN g.work > theta THEN g.work ELSE 0 END), 0) AS BIGINT) AS hub_work,
+       CAST((SELECT COALESCE(SUM(work), 0) FROM g) AS BIGINT) AS total_work,
+       CASE WHEN (SELECT SUM(work) FROM g) > 0
+            THEN COALESCE(SUM(CASE WHEN g.work > theta THEN g.work ELSE 0 END), 0) / (SELECT SUM(work) FROM g) END AS share
+FROM t LEFT JOIN g ON true GROUP BY theta
+"""
+
+# DuckDB over follows: balanced, rounded and 1-D grids per hub.
+GRID_POLICY_COMPARE_SQL = f"""
+SELECT id, r AS r_bal, s AS s_bal,
+       CAST(GREATEST(1, ROUND(SQRT(in_deg * 100.0 / (out_deg + 1)))) AS INTEGER) AS r_round,
+       CAST(GREATEST(1, ROUND(SQRT(out_deg * 100.0 / (in_deg + 1)))) AS INTEGER) AS s_round,
+       100 AS r_1d, 1 AS s_1d, r * s AS cells_bal,
+       CAST(GREATEST(1, ROUND(SQRT(in_deg * 100.0 / (out_deg + 1)))) * GREATEST(1, ROUND(SQRT(out_deg * 100.0 / (in_deg + 1)))) AS INTEGER) AS cells_round,
+       GREATEST(1, ROUND(SQRT(in_deg * 100.0 / (out_deg + 1)))) * GREATEST(1, ROUND(SQRT(out_deg * 100.0 / (in_deg + 1)))) > 100 AS over_cap
+FROM ({HUB_GRID_FLOOR_SQL})
+"""
+
+# DuckDB over follows: paths with a flag telling whether the middle is a hub.
+TWO_HOP_PATHS_BRANCH_SQL = f"""
+WITH h AS (SELECT id FROM ({HUB_GRID_FLOOR_SQL}))
+SELECT e1.src AS a, e1.dst AS b, e2.dst AS c, e1.dst IN (SELECT id FROM h) AS is_hub
+FROM follows e1 JOIN follows e2 ON e1.dst = e2.src
+"""
+
+# DuckDB over follows: paths through hub middles.
+PATHS_HUB_SQL = f"SELECT a, b, c FROM ({TWO_HOP_PATHS_BRANCH_SQL}) WHERE is_hub"
+
+# DuckDB over follows: paths through non-hub middles.
+PATHS_NONHUB_SQL = f"SELECT a, b, c FROM ({TWO_HOP_PATHS_BRANCH_SQL}) WHERE NOT is_hub"
+
+# DuckDB over follows: the branch count with its hub and non-hub parts.
+TWO_HOP_COUNT_BRANCH_SQL = f"""
+SELECT COUNT(*) AS path_count, COUNT(*) FILTER (WHERE is_hub) AS hub_paths, COUNT(*) FILTER (WHERE NOT is_hub) AS nonhub_paths
+FROM ({TWO_HOP_PATHS_BRANCH_SQL})
+"""
+
+# DuckDB over follows: new followers per UTC day of each hub.
+FOLLOWS_DAILY_HUB_INTAKE_SQL = f"""
+SELECT f.dst AS hub, CAST(f.created_at AS DATE) AS day, COUNT(*) AS follows
+FROM follows f JOIN ({HUB_GRID_FLOOR_SQL}) h ON f.dst = h.id
+WHERE f.created_at IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return follow_edges(read_follows(spark, table_path(tables_dir, "follows")))
 

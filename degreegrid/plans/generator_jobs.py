@@ -10,6 +10,15 @@ from degreegrid.runtime import table_path
 from degreegrid.sources import generate as GEN
 
 
+# DuckDB over graph_specs: the small noise-free compute-skewed graph.
+GEN_COMPUTE_SKEW_SMALL_SQL = """
+WITH p AS (SELECT * FROM graph_specs WHERE name = 'compute_skew_small')
+SELECT 200000 + i AS src, i % p.n_hubs AS dst FROM p, range(p.n_hubs * p.hub_fan_in) t(i)
+UNION ALL
+SELECT i % p.n_hubs AS src, 300000 + i AS dst FROM p, range(p.n_hubs * p.hub_fan_out) t(i)
+"""
+
+
 def _specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "graph_specs"))
 
