@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from degreegrid.functions.grid import balanced_grid
+from degreegrid.operators.rank_select import value_at_quantile
+from degreegrid.runtime import reliable_checkpoint
 
 DEFAULT_THETA = 1_000_000
 DEFAULT_CELLS = 100
@@ -32,14 +34,16 @@ def work_quantile(profile: DataFrame, q: float, rel_error: float | None = None)
     """The work value at quantile ``q`` over all vertices, as one scalar.
 
     Exact: the smallest work ``w`` with at least ``q`` of the vertices at or
-    below it. With ``rel_error`` a mergeable approximate percentile whose rank
-    is within ``rel_error * N`` of ``q * N``. Only the scalar reaches the
+    below it, found by radix selection over the materialized profile, so no
+    task ever holds more than one 65,536-bucket histogram of work values. With
+    ``rel_error`` a mergeable approximate percentile whose rank is within
+    ``rel_error * N`` of ``q * N``. Only scalars and bucket counts reach the
     Spark driver.
     """
     if rel_error is None:
-        agg = F.expr(f"percentile_disc({float(q)}) WITHIN GROUP (ORDER BY work)")
-    else:
-        agg = F.percentile_approx("work", float(q), int(round(1.0 / rel_error)))
+        found = value_at_quantile(reliable_checkpoint(profile.select("work")), "work", float(q))
+        return None if found is None else found.value
+    agg = F.percentile_approx("work", float(q), int(round(1.0 / rel_error)))
     row = profile.agg(agg.cast("bigint").alias("w")).first()
     return None if row is None else row["w"]
 

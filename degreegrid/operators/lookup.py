@@ -16,12 +16,31 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from degreegrid.operators.rank_select import value_at_rank
 from degreegrid.runtime import reliable_checkpoint
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
 _KEY = "__lookup_key"
 
 
+def _hot_condition(table: DataFrame, weight: str | None, budget: int) -> F.Column:
+    """Rows whose weight puts them among the ``budget`` heaviest, never more than ``budget`` rows.
+
+    The cut is the ``budget``-th largest weight, found by radix selection (no
+    sort-and-limit that would merge ``budget`` rows of every partition in one
+    task). Keys tied at the cut are kept only when all of them fit; otherwise
+    they join through the shuffled remainder, which is exact for any key.
+    """
+    if weight is None or budget < 1:
+        return F.lit(False)
+    cut = value_at_rank(table, weight, budget, descending=True)
+    if cut is None:
+        return F.col(weight).isNotNull()
+    if cut.total - cut.below <= budget:
+        return F.col(weight) >= F.lit(cut.value)
+    return F.col(weight) > F.lit(cut.value)
+
+
 @dataclass
 class SizedLookup:
     """A keyed table split into a broadcast part and an optional shuffled remainder."""
@@ -49,8 +68,7 @@ class SizedLookup:
         rows = t.count()
         if rows <= max_broadcast_rows:
             return cls(hot=t.select(_KEY, *values), cold=None, rows=rows, values=values)
-        order = [F.col(weight).desc()] if weight else []
-        hot = reliable_checkpoint(t.orderBy(*order, F.col(_KEY)).limit(max_broadcast_rows).select(_KEY, *values))
+        hot = reliable_checkpoint(t.where(_hot_condition(t, weight, max_broadcast_rows)).select(_KEY, *values))
         cold = t.join(F.broadcast(hot.select(_KEY)), _KEY, "left_anti").select(_KEY, *values)
         return cls(hot=hot, cold=cold, rows=rows, values=values)
 
