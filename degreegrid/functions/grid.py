@@ -14,15 +14,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def balanced_grid(in_deg: Column, out_deg: Column, cells: int) -> tuple[Column, Column]:
+def balanced_grid(in_deg: Column, out_deg: Column, cells: int | Column) -> tuple[Column, Column]:
     """Floor-based grid proportional to ``in:out`` that never exceeds ``cells``.
 
     ``r0 = max(1, min(P, floor(sqrt(in*P/max(out,1)))))`` and ``s0`` likewise
     with the degrees swapped. Clamping to ``P`` before the product check keeps
     ``r*s <= P`` even when the degree ratio exceeds ``P``; if ``r0*s0 > P`` both
-    sides shrink by ``sqrt(P/(r0*s0))``.
+    sides shrink by ``sqrt(P/(r0*s0))``. ``cells`` may be a column, giving each
+    row its own budget.
     """
-    p = F.lit(float(cells))
+    p = cells.cast("double") if isinstance(cells, Column) else F.lit(float(cells))
     i = in_deg.cast("double")
     o = out_deg.cast("double")
     r0 = F.greatest(F.lit(1.0), F.least(p, F.floor(F.sqrt(i * p / F.greatest(o, F.lit(1.0))))))
@@ -48,6 +49,25 @@ def rounded_grid(in_deg: Column, out_deg: Column, cells: int) -> tuple[Column, C
     return r.cast("int"), s.cast("int")
 
 
+def adaptive_cells(work: Column, target_cell_work: int, max_cells: int) -> Column:
+    """Cells a hub needs so that each holds about ``target_cell_work`` paths.
+
+    ``ceil(work / target)`` clamped to ``1..max_cells``. A fixed budget ``P``
+    leaves a hub with ``10^12`` paths at ``10^10`` paths per cell however many
+    executors the cluster has; this budget grows with the hub instead, and the
+    cap bounds how often one edge can be copied (at most ``max_cells`` times).
+    """
+    need = F.ceil(work.cast("double") / F.lit(float(target_cell_work)))
+    return F.least(F.lit(max_cells).cast("long"), F.greatest(F.lit(1).cast("long"), need)).cast("int")
+
+
+def adaptive_grid(
+    in_deg: Column, out_deg: Column, work: Column, target_cell_work: int, max_cells: int
+) -> tuple[Column, Column]:
+    """The balanced grid under the per-hub budget of :func:`adaptive_cells`."""
+    return balanced_grid(in_deg, out_deg, adaptive_cells(work, target_cell_work, max_cells))
+
+
 def salt1d_grid(cells: int) -> tuple[Column, Column]:
     """One-dimensional salting as a degenerate grid: ``P`` rows, one column."""
     return F.lit(cells).cast("int"), F.lit(1).cast("int")

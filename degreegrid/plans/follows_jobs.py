@@ -111,6 +111,25 @@ FROM g0
 # DuckDB over follows: balanced grids of the hubs (work > 1,000,000), P = 100.
 HUB_GRID_FLOOR_SQL = f"SELECT * FROM ({_PROFILE_GRID_SQL}) WHERE work > 1000000"
 
+# DuckDB over follows: hubs (work > 1,000,000) with a budget of ceil(work / 1,000,000) cells,
+# at most 10,000, shaped by the balanced rule under that budget.
+HUB_GRID_ADAPTIVE_SQL = """
+WITH ends AS (
+    SELECT dst AS id, 1 AS i, 0 AS o FROM follows WHERE dst IS NOT NULL
+    UNION ALL SELECT src, 0, 1 FROM follows WHERE src IS NOT NULL),
+d AS (SELECT id, CAST(SUM(i) AS BIGINT) AS in_deg, CAST(SUM(o) AS BIGINT) AS out_deg FROM ends GROUP BY id),
+h AS (SELECT id, in_deg, out_deg, in_deg * out_deg AS work,
+             CAST(LEAST(10000, GREATEST(1, CEIL(in_deg * out_deg / 1000000.0))) AS INTEGER) AS cells
+      FROM d WHERE in_deg * out_deg > 1000000),
+g0 AS (SELECT *, GREATEST(1.0, LEAST(cells * 1.0, FLOOR(SQRT(in_deg * cells * 1.0 / GREATEST(out_deg, 1))))) AS r0,
+                 GREATEST(1.0, LEAST(cells * 1.0, FLOOR(SQRT(out_deg * cells * 1.0 / GREATEST(in_deg, 1))))) AS s0 FROM h),
+g AS (SELECT id, in_deg, out_deg, work, cells,
+             CAST(CASE WHEN r0 * s0 > cells THEN GREATEST(1.0, FLOOR(r0 * SQRT(cells / (r0 * s0)))) ELSE r0 END AS INTEGER) AS r,
+             CAST(CASE WHEN r0 * s0 > cells THEN GREATEST(1.0, FLOOR(s0 * SQRT(cells / (r0 * s0)))) ELSE s0 END AS INTEGER) AS s
+      FROM g0)
+SELECT *, CAST(CEIL(work / (r * s * 1.0)) AS BIGINT) AS mean_cell_work FROM g
+"""
+
 # DuckDB over follows: the ten vertices with the most work, ranked, with their grids.
 TOP_HUBS_SQL = f"""
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY work DESC, id) AS INTEGER) AS rank, id, in_deg, out_deg, work, r, s
@@ -284,6 +303,36 @@ def hub_grid_floor(
     return G.hub_grid(threshold_hubs(degree_profile(_edges(spark, tables_dir)), theta), cells, "balanced")
 
 
+def hub_grid_adaptive(
+    spark: SparkSession,
+    tables_dir: str,
+    theta: int = DEFAULT_THETA,
+    target_cell_work: int | None = None,
+    max_cells: int = G.DEFAULT_MAX_CELLS,
+) -> DataFrame:
+    """Per hub, a grid whose cell budget follows its work: about ``target_cell_work`` paths per cell.
+
+    The target defaults to ``theta``, so after splitting no cell holds more
+    paths than the heaviest vertex that is not a hub.
+    """
+    target = theta if target_cell_work is None else target_cell_work
+    return G.adaptive_hub_grid(threshold_hubs(degree_profile(_edges(spark, tables_dir)), theta), target, max_cells)
+
+
+def two_hop_count_adaptive(
+    spark: SparkSession,
+    tables_dir: str,
+    theta: int = DEFAULT_THETA,
+    target_cell_work: int | None = None,
+    max_cells: int = G.DEFAULT_MAX_CELLS,
+) -> DataFrame:
+    """Path count by the single-pass plan on adaptive hub grids; equal to the plain count."""
+    e = _edges(spark, tables_dir)
+    target = theta if target_cell_work is None else target_cell_work
+    grid = G.adaptive_hub_grid(threshold_hubs(degree_profile(e), theta), target, max_cells)
+    return T.count_paths(T.unified_paths(e, G.grid_lookup(grid)))
+
+
 def grid_cost(spark: SparkSession, tables_dir: str, theta: int = DEFAULT_THETA, cells: int = DEFAULT_CELLS) -> DataFrame:
     """Per hub: rows shipped unsplit, 1-D salted and on the balanced grid."""
     grid = G.hub_grid(threshold_hubs(degree_profile(_edges(spark, tables_dir)), theta), cells, "balanced")

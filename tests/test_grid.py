@@ -76,3 +76,52 @@ def test_replication_overhead_of_published_hubs(spark):
     assert out.extra_rows == 683519
     assert out.hub_work == sum(i * o for i, o, _, _ in PUBLISHED)
     assert out.total_work == out.hub_work + 1
+
+
+def test_adaptive_cells_follow_work_within_bounds(spark):
+    from degreegrid.operators.grid import adaptive_hub_grid
+
+    rows = [(1, 10, 10, 100), (2, 1000, 1000, 10**6), (3, 3, 4, 12), (4, 10**6, 10**6, 10**12), (5, 1, 0, 0)]
+    hubs = spark.createDataFrame(rows, "id bigint, in_deg bigint, out_deg bigint, work bigint")
+    got = {r["id"]: r for r in adaptive_hub_grid(hubs, target_cell_work=50, max_cells=1000).collect()}
+    assert [got[i]["cells"] for i in (1, 2, 3, 4, 5)] == [2, 1000, 1, 1000, 1]
+    for r in got.values():
+        assert 1 <= r["r"] and 1 <= r["s"] and r["r"] * r["s"] <= r["cells"]
+    assert (got[2]["r"], got[2]["s"]) == (31, 31)
+    assert got[3]["mean_cell_work"] == 12
+
+
+def test_adaptive_grid_never_exceeds_its_row_budget(spark):
+    from degreegrid.functions.grid import adaptive_cells, adaptive_grid
+
+    rnd = random.Random(11)
+    rows = [(rnd.choice([0, 1, rnd.randint(0, 10**6)]), rnd.choice([0, 1, rnd.randint(0, 10**6)])) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "in_deg bigint, out_deg bigint").withColumn("work", F.col("in_deg") * F.col("out_deg"))
+    for target, cap in ((1, 7), (1000, 500), (10**6, 10**4)):
+        r, s = adaptive_grid(F.col("in_deg"), F.col("out_deg"), F.col("work"), target, cap)
+        p = adaptive_cells(F.col("work"), target, cap)
+        bad = df.select(r.alias("r"), s.alias("s"), p.alias("p")).where(
+            (F.col("r") < 1) | (F.col("s") < 1) | (F.col("r") * F.col("s") > F.col("p")) | (F.col("p") > cap)
+        )
+        assert bad.count() == 0
+
+
+def test_adaptive_grid_paths_equal_brute_force(spark):
+    from degreegrid.operators import two_hop as T
+    from degreegrid.operators.grid import adaptive_hub_grid, grid_lookup
+    from degreegrid.operators.hubs import threshold_hubs
+    from degreegrid.operators.profile import degree_profile
+    from tests.helpers import bag, brute_paths, edges_df
+
+    rnd = random.Random(5)
+    pairs = [(rnd.choice([7, 8] + list(range(30))), rnd.choice([7, 7, 8, 8, None] + list(range(30)))) for _ in range(300)]
+    # odd rows: repeated rows, self-loops on a hub, a null target and a negative id
+    pairs += [(7, 7), (7, 7), (8, 7), (3, None), (-4, 8), (8, -4), (1, 2), (1, 2)]
+    e = edges_df(spark, pairs)
+    want = brute_paths(pairs)
+    for target, cap, max_rows in ((5, 40, None), (1, 10**4, None), (20, 16, 1)):
+        grid = adaptive_hub_grid(threshold_hubs(degree_profile(e), 20), target, cap)
+        assert grid.where(F.col("r") * F.col("s") > 1).count() > 0
+        lookup = grid_lookup(grid, max_broadcast_rows=max_rows)
+        assert bag(T.unified_paths(e, lookup), ["a", "b", "c"]) == want
+        assert bag(T.branch_paths(e, lookup), ["a", "b", "c"]) == want
