@@ -24,9 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from degreegrid.operators.hubs import DEFAULT_THETA
-from degreegrid.streaming.versioned import history, latest, write_batch
+from degreegrid.streaming.versioned import history, latest, rows_since_snapshot, write_batch, write_snapshot
 
 DEGREE_SCHEMA = "id bigint, in_deg bigint, out_deg bigint, work bigint"
+DEGREE_VALUES = ["in_deg", "out_deg", "work"]
+
+# Micro-batches between two compactions of the degree table.
+DEFAULT_COMPACT_EVERY = 50
 
 
 @dataclass(frozen=True)
@@ -64,12 +68,12 @@ def streaming_degrees(follows: DataFrame) -> DataFrame:
     )
 
 
-def _batch_writer(paths: DegreeStreamPaths, theta: int):
+def _batch_writer(paths: DegreeStreamPaths, theta: int, compact_every: int):
     def handle(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         changed = changed.persist()
         try:
-            before = history(spark, paths.degrees, DEGREE_SCHEMA).where(F.col("batch_id") < F.lit(batch_id))
+            before = rows_since_snapshot(spark, paths.degrees, DEGREE_SCHEMA, batch_id)
             old = latest(before.join(changed.select("id"), "id", "left_semi"), ["id"], ["work"]).select(
                 "id", F.col("work").alias("old_work")
             )
@@ -86,6 +90,8 @@ def _batch_writer(paths: DegreeStreamPaths, theta: int):
             write_batch(crossed, paths.alerts, batch_id)
             write_batch(changed.select("id", "in_deg", "out_deg", "work"), paths.degrees, batch_id)
             both.unpersist()
+            if compact_every > 0 and (batch_id + 1) % compact_every == 0:
+                write_snapshot(spark, paths.degrees, DEGREE_SCHEMA, ["id"], DEGREE_VALUES, batch_id)
         finally:
             changed.unpersist()
 
@@ -93,14 +99,23 @@ def _batch_writer(paths: DegreeStreamPaths, theta: int):
 
 
 def start_degree_stream(
-    follows: DataFrame, root: str, theta: int = DEFAULT_THETA, available_now: bool = True
+    follows: DataFrame,
+    root: str,
+    theta: int = DEFAULT_THETA,
+    available_now: bool = True,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Start the degree stream over ``follows`` with all state and outputs below ``root``."""
+    """Start the degree stream over ``follows`` with all state and outputs below ``root``.
+
+    Every ``compact_every`` batches the degree table is compacted, so looking
+    up the previous work of changed vertices reads one snapshot and at most
+    ``compact_every`` batches, not the whole history (0 turns this off).
+    """
     paths = DegreeStreamPaths(root)
     writer = (
         streaming_degrees(follows)
         .writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(paths, theta))
+        .foreachBatch(_batch_writer(paths, theta, compact_every))
         .option("checkpointLocation", paths.checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -109,8 +124,8 @@ def start_degree_stream(
 
 def current_degrees(spark: SparkSession, root: str) -> DataFrame:
     """The degree table as of the last committed batch."""
-    rows = history(spark, DegreeStreamPaths(root).degrees, DEGREE_SCHEMA)
-    return latest(rows, ["id"], ["in_deg", "out_deg", "work"])
+    rows = rows_since_snapshot(spark, DegreeStreamPaths(root).degrees, DEGREE_SCHEMA)
+    return latest(rows, ["id"], DEGREE_VALUES)
 
 
 def running_path_count(spark: SparkSession, root: str) -> DataFrame:
