@@ -13,11 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from degreegrid.operators.lookup import SizedLookup
-from degreegrid.streaming.versioned import history, latest, write_batch
+from degreegrid.streaming.versioned import latest, rows_since_snapshot, write_batch, write_snapshot
 
+INTAKE_SCHEMA = "hub bigint, day date, follows bigint"
 
-def start_hub_intake(follows: DataFrame, hubs: SizedLookup, root: str, available_now: bool = True) -> StreamingQuery:
-    """Start the intake stream for the hubs in ``hubs``; counts go to ``<root>/intake``."""
+
+def start_hub_intake(
+    follows: DataFrame, hubs: SizedLookup, root: str, available_now: bool = True, compact_every: int = 50
+) -> StreamingQuery:
+    """Start the intake stream for the hubs in ``hubs``; counts go to ``<root>/intake``.
+
+    Every ``compact_every`` batches the intake table is compacted into a
+    snapshot, so reading it never scans the whole batch history (0 turns this off).
+    """
     tz = follows.sparkSession.conf.get("spark.sql.session.timeZone")
     rows = hubs.inner(follows.where(F.col("created_at").isNotNull()).select("dst", "created_at"), "dst")
     counts = rows.groupBy(
@@ -26,6 +34,8 @@ def start_hub_intake(follows: DataFrame, hubs: SizedLookup, root: str, available
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         write_batch(changed, f"{root}/intake", batch_id)
+        if compact_every > 0 and (batch_id + 1) % compact_every == 0:
+            write_snapshot(changed.sparkSession, f"{root}/intake", INTAKE_SCHEMA, ["hub", "day"], ["follows"], batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -34,4 +44,4 @@ def start_hub_intake(follows: DataFrame, hubs: SizedLookup, root: str, available
 
 def current_intake(spark: SparkSession, root: str) -> DataFrame:
     """``(hub, day, follows)`` as of the last committed batch."""
-    return latest(history(spark, f"{root}/intake", "hub bigint, day date, follows bigint"), ["hub", "day"], ["follows"])
+    return latest(rows_since_snapshot(spark, f"{root}/intake", INTAKE_SCHEMA), ["hub", "day"], ["follows"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from degreegrid.sources import eventlog as L
-from degreegrid.streaming.versioned import history, latest, write_batch
+from degreegrid.streaming.versioned import latest, rows_since_snapshot, write_batch, write_snapshot
 
 TOTALS = ["tasks", "failed_tasks", "shuffle_read_bytes", "shuffle_write_bytes", "memory_spill_bytes", "disk_spill_bytes"]
 TOTALS_SCHEMA = "app_id string, " + ", ".join(f"{c} bigint" for c in TOTALS)
@@ -35,11 +35,17 @@ def streaming_task_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def start_task_metrics(lines: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
-    """Start the task-metrics stream; totals are upserted into ``<root>/totals``."""
+def start_task_metrics(lines: DataFrame, root: str, available_now: bool = True, compact_every: int = 50) -> StreamingQuery:
+    """Start the task-metrics stream; totals are upserted into ``<root>/totals``.
+
+    Every ``compact_every`` batches the totals are compacted into a snapshot
+    (0 turns this off).
+    """
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         write_batch(changed, f"{root}/totals", batch_id)
+        if compact_every > 0 and (batch_id + 1) % compact_every == 0:
+            write_snapshot(changed.sparkSession, f"{root}/totals", TOTALS_SCHEMA, ["app_id"], TOTALS, batch_id)
 
     writer = (
         streaming_task_totals(lines)
@@ -53,4 +59,4 @@ def start_task_metrics(lines: DataFrame, root: str, available_now: bool = True)
 
 def current_task_totals(spark: SparkSession, root: str) -> DataFrame:
     """Task totals per application as of the last committed batch."""
-    return latest(history(spark, f"{root}/totals", TOTALS_SCHEMA), ["app_id"], TOTALS)
+    return latest(rows_since_snapshot(spark, f"{root}/totals", TOTALS_SCHEMA), ["app_id"], TOTALS)
