@@ -83,7 +83,10 @@ def topology_summary(profile: DataFrame, exact: bool = True, accuracy: int = 100
 
     With ``exact`` the percentile is the smallest degree ``d`` such that at least
     99% of vertices have degree at most ``d`` (``percentile_disc``, whose buffer
-    holds one entry per distinct degree value). Otherwise ``percentile_approx``
+    holds one entry per distinct degree value). That buffer is bounded by the
+    graph: ``k`` distinct degrees need at least ``k(k+1)/2`` edges, so there are
+    at most ``sqrt(2E)`` of them (about 1.4 M at 10^12 edges), unlike the work
+    values, whose quantile is found by radix selection. Otherwise ``percentile_approx``
     with the given accuracy, a mergeable sketch. On an empty profile the count
     is 0 and every other column is null.
     """
