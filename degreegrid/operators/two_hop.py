@@ -216,12 +216,17 @@ def algebraic_count(profile: DataFrame) -> DataFrame:
 
 
 def plan_counts(
-    edges: DataFrame, lookup: SizedLookup | None, lookup_1d: SizedLookup | None, partitions: int | None = None
+    edges: DataFrame,
+    lookup: SizedLookup | None,
+    lookup_1d: SizedLookup | None,
+    partitions: int | None = None,
+    lookup_adaptive: SizedLookup | None = None,
 ) -> DataFrame:
     """``(plan, path_count)`` for the plain, branch, unified and 1-D salted plans on one edge bag.
 
-    Each plan is evaluated as written (none is derived from another), so the
-    rows agree only if every plan is exact.
+    With ``lookup_adaptive`` an ``adaptive`` row (the unified plan on adaptive
+    grids) is added. Each plan is evaluated as written (none is derived from
+    another), so the rows agree only if every plan is exact.
     """
     rows = [
         count_paths(plain_paths(edges)).select(F.lit("plain").alias("plan"), "path_count"),
@@ -229,6 +234,9 @@ def plan_counts(
         count_paths(unified_paths(edges, lookup, partitions=partitions)).select(F.lit("unified").alias("plan"), "path_count"),
         salt1d_count(edges, lookup_1d, partitions=partitions).select(F.lit("salt1d").alias("plan"), "path_count"),
     ]
+    if lookup_adaptive is not None:
+        adaptive = count_paths(unified_paths(edges, lookup_adaptive, partitions=partitions))
+        rows.append(adaptive.select(F.lit("adaptive").alias("plan"), "path_count"))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)

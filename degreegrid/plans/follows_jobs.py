@@ -511,4 +511,8 @@ def two_hop_plan_compare(
     """Path count of every plan on the follow graph, side by side; all rows must agree."""
     e = _edges(spark, tables_dir)
     profile = degree_profile(e)
-    return T.plan_counts(e, _hub_lookup(profile, theta, cells), _hub_lookup(profile, theta, cells, "salt1d"))
+    hubs = threshold_hubs(profile, theta)
+    adaptive = G.grid_lookup(G.adaptive_hub_grid(hubs, theta))
+    return T.plan_counts(
+        e, _hub_lookup(profile, theta, cells), _hub_lookup(profile, theta, cells, "salt1d"), lookup_adaptive=adaptive
+    )

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from degreegrid.operators import two_hop as T
-from degreegrid.operators.grid import cell_work, grid_lookup, hub_grid, salt_in, salt_out
+from degreegrid.operators.grid import adaptive_hub_grid, cell_work, grid_lookup, hub_grid, salt_in, salt_out
 from degreegrid.operators.hubs import threshold_hubs
 from degreegrid.operators.profile import degree_profile
 from tests.helpers import bag, brute_paths, edges_df
@@ -38,6 +38,9 @@ def test_every_plan_returns_the_plain_bag(spark, theta, max_rows):
     total = sum(want.values())
     counts = {r.plan: r.path_count for r in T.plan_counts(e, lookup, lookup_1d).collect()}
     assert counts == {"plain": total, "branch": total, "unified": total, "salt1d": total}
+    adaptive = grid_lookup(adaptive_hub_grid(threshold_hubs(prof, theta), 7, 30), max_broadcast_rows=max_rows)
+    counts = {r.plan: r.path_count for r in T.plan_counts(e, lookup, lookup_1d, lookup_adaptive=adaptive).collect()}
+    assert counts == {"plain": total, "branch": total, "unified": total, "salt1d": total, "adaptive": total}
     assert T.algebraic_count(prof).first().path_count == total
 
 
