@@ -8,8 +8,9 @@ signatures. Independent trees are repeated until a pair at the threshold is met
 with near certainty. Pairs that pass are confirmed on the full sets.
 
 Within a branch only a maximum spanning forest of the likely pairs is confirmed
-first; a second pass then confirms every likely pair whose ends are still in
-different groups. That finds the same groups as confirming all pairs, without
+first. Sets that still have a likely partner in another group then meet again in
+their branches, with their full shingle sets, and every link that joins two groups
+is found there. That gives the same groups as confirming all pairs, without
 listing the pairs inside large groups of copies.
 """
 
@@ -119,45 +120,89 @@ def _forest(sig: np.ndarray) -> list[tuple[int, int]]:
     return edges
 
 
-def _across(sig: np.ndarray, group: np.ndarray) -> list[tuple[int, int]]:
-    """Every likely pair whose ends are in different groups."""
-    edges = []
+def _apart(sig: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Members that have a likely partner in another group."""
+    found = np.zeros(len(sig), bool)
     for i in range(len(sig) - 1):
         agree = (sig[i + 1 :] == sig[i]).sum(axis=1)
-        other = np.flatnonzero((agree >= LIKELY) & (group[i + 1 :] != group[i]))
-        edges.extend((i, i + 1 + int(j)) for j in other)
+        other = (agree >= LIKELY) & (group[i + 1 :] != group[i])
+        found[i] |= other.any()
+        found[i + 1 :] |= other
+    return found
+
+
+def _joining(sets: list[np.ndarray], group: np.ndarray) -> list[tuple[int, int]]:
+    """Confirmed links that join groups: one for each two groups that become one.
+
+    Members outside the largest group are held against all members through an
+    inverted index of the branch's shingles.
+    """
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, token = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(token, kind="stable")
+    holders, ends = owner[order], np.cumsum(np.bincount(token))
+    starts, offsets = np.concatenate([[0], ends[:-1]]), np.concatenate([[0], np.cumsum(sizes)])
+    group, largest, edges = group.copy(), np.bincount(group).argmax(), []
+    for i in np.flatnonzero(group != largest).tolist():
+        own = token[offsets[i] : offsets[i + 1]]
+        met = np.concatenate([holders[starts[t] : ends[t]] for t in own])
+        both = np.bincount(met, minlength=len(sets))
+        linked = 100 * both >= SIMILAR_PERCENT * (sizes[i] + sizes - both)
+        for other in np.unique(group[linked]).tolist():
+            if other != group[i]:
+                edges.append((i, int(np.flatnonzero(linked & (group == other))[0])))
+                group[group == other] = group[i]
     return edges
 
 
-def _compare_leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Likely pairs of every branch; rows arrive sorted by branch, and a branch may span batches."""
+def _whole_branches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[tuple[int, int]]]]:
+    """Rows of complete branches, and where each begins and ends; rows arrive sorted by branch."""
 
-    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        sig = np.frombuffer(b"".join(rows["sig"]), np.uint32).reshape(-1, ORDERS)
-        ids, groups = rows["set_id"].to_numpy(), pd.factorize(rows["component"])[0]  # -1: not known yet
-        ends = np.flatnonzero(np.diff(rows["branch"].to_numpy())) + 1
-        bounds = np.concatenate([[0], ends, [len(rows)]])
-        first, second = [], []
-        for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-            if hi - lo < 2:
-                continue
-            known = groups[lo:hi]
-            found = _forest(sig[lo:hi]) if known[0] < 0 else _across(sig[lo:hi], known)
-            first.extend(lo + i for i, _ in found)
-            second.extend(lo + j for _, j in found)
-        a, b = ids[first], ids[second]
-        swap = np.fromiter((x > y for x, y in zip(a, b, strict=True)), bool, len(a))
-        return pd.DataFrame({"a": np.where(swap, b, a), "b": np.where(swap, a, b)}, dtype=object)
+    def bounded(rows: pd.DataFrame) -> tuple[pd.DataFrame, list[tuple[int, int]]]:
+        cuts = [0, *(np.flatnonzero(np.diff(rows["branch"].to_numpy())) + 1).tolist(), len(rows)]
+        return rows, [(lo, hi) for lo, hi in zip(cuts[:-1], cuts[1:], strict=True) if hi - lo > 1]
 
     rest = None
     for batch in batches:
         rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        last = rows["branch"].to_numpy() == rows["branch"].iloc[-1] if len(rows) else np.zeros(0, bool)
-        rest = rows[last].reset_index(drop=True)
-        if not last.all():
-            yield pairs(rows[~last].reset_index(drop=True))
-    if rest is not None and len(rest):
-        yield pairs(rest)
+        if len(rows):
+            last = rows["branch"].to_numpy() == rows["branch"].iloc[-1]
+            rest = rows[last].reset_index(drop=True)
+            if not last.all():
+                yield bounded(rows[~last].reset_index(drop=True))
+    if rest is not None:
+        yield bounded(rest)
+
+
+def _pairs(ids: np.ndarray, edges: list[tuple[int, int]]) -> pd.DataFrame:
+    ends = [sorted((ids[i], ids[j])) for i, j in edges]
+    return pd.DataFrame(ends, columns=["a", "b"], dtype=object)
+
+
+def _likely_forests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows, bounds in _whole_branches(batches):
+        sig = np.frombuffer(b"".join(rows["sig"]), np.uint32).reshape(-1, ORDERS)
+        edges = [(lo + i, lo + j) for lo, hi in bounds for i, j in _forest(sig[lo:hi])]
+        yield _pairs(rows["set_id"].to_numpy(), edges)
+
+
+def _still_apart(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows, bounds in _whole_branches(batches):
+        sig = np.frombuffer(b"".join(rows["sig"]), np.uint32).reshape(-1, ORDERS)
+        group, found = pd.factorize(rows["component"])[0], np.zeros(len(rows), bool)
+        for lo, hi in bounds:
+            found[lo:hi] = _apart(sig[lo:hi], group[lo:hi])
+        yield rows.loc[found, ["branch", "set_id", "component"]]
+
+
+def _joining_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows, bounds in _whole_branches(batches):
+        edges = []
+        for lo, hi in bounds:
+            group = pd.factorize(rows["component"].iloc[lo:hi])[0]
+            edges += [(lo + i, lo + j) for i, j in _joining([_unpack(x) for x in rows["shingles"].iloc[lo:hi]], group)]
+        yield _pairs(rows["set_id"].to_numpy(), edges)
 
 
 def _token(order: int) -> F.Column:
@@ -206,10 +251,15 @@ def chosen_paths(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return leaves, crowded
 
 
-def _likely_pairs(branches: DataFrame, sets: DataFrame) -> DataFrame:
-    rows = branches.join(sets.select("set_id", "sig"), "set_id").select("branch", "set_id", "component", "sig")
-    rows = rows.repartition("branch").sortWithinPartitions("branch", "set_id")
-    return rows.mapInPandas(_compare_leaves, "a binary, b binary").distinct()
+def _in_branches(rows: DataFrame) -> DataFrame:
+    return rows.repartition("branch").sortWithinPartitions("branch", "set_id")
+
+
+def _full_sets(ids: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(set_id, shingles)`` of the given sets, made again from their texts."""
+    keys = SizedLookup.build(ids.distinct().join(sets, "set_id").select("text_key").distinct(), key="text_key")
+    made = keys.inner(texts, "text_key").select("text").mapInPandas(_packed_sets, "set_id binary, shingles binary")
+    return made.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
@@ -223,13 +273,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame
             out.append(100 * both >= SIMILAR_PERCENT * ((len(x) + len(y)) // HASH_BYTES - both))
         return pd.Series(out, dtype=bool)
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    keys = SizedLookup.build(ends.join(sets, "set_id").select("text_key").distinct(), key="text_key")
-    full = (
-        keys.inner(texts, "text_key").select("text")
-        .mapInPandas(_packed_sets, "set_id binary, shingles binary")
-        .groupBy("set_id").agg(F.first("shingles").alias("shingles"))
-    )
+    full = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("set_id")), sets, texts)
     first = pairs.join(full.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
     joined = first.join(full.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
     return joined.where(similar("x", "y")).select("a", "b")
@@ -257,8 +301,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     branches = leaves.select("branch", "set_id", unknown)
     if crowded is not None:
         branches = branches.unionAll(_deal(crowded.select("*", unknown)))
-    tested = reliable_checkpoint(_likely_pairs(branches, sets))
-    links = reliable_checkpoint(_confirmed(tested, sets, texts))
+    signatures = sets.select("set_id", "sig")
+    likely = _in_branches(branches.join(signatures, "set_id")).mapInPandas(_likely_forests, "a binary, b binary")
+    links = reliable_checkpoint(_confirmed(reliable_checkpoint(likely.distinct()), sets, texts))
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "set_id")
 
     known = F.coalesce("component", "set_id").alias("component")
@@ -268,8 +313,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     if crowded is not None:
         left = crowded.join(groups, "set_id", "left").select("branch", "set_id", "size", known)
         branches = branches.unionAll(_deal(left))
-    missed = reliable_checkpoint(_likely_pairs(branches, sets).join(tested, ["a", "b"], "left_anti"))
-    more = reliable_checkpoint(_confirmed(missed, sets, texts))
+    apart = _in_branches(branches.join(signatures, "set_id")).select("branch", "set_id", "component", "sig")
+    apart = reliable_checkpoint(apart.mapInPandas(_still_apart, "branch long, set_id binary, component binary"))
+    full = apart.join(_full_sets(apart.select("set_id"), sets, texts), "set_id")
+    more = reliable_checkpoint(_in_branches(full).mapInPandas(_joining_links, "a binary, b binary").distinct())
     if not more.isEmpty():
         groups = connected_components(links.unionAll(more), "a", "b").withColumnRenamed("node", "set_id")
 
