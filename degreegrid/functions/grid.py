@@ -49,23 +49,28 @@ def rounded_grid(in_deg: Column, out_deg: Column, cells: int) -> tuple[Column, C
     return r.cast("int"), s.cast("int")
 
 
-def adaptive_cells(work: Column, target_cell_work: int, max_cells: int) -> Column:
+def adaptive_cells(work: Column, target_cell_work: int, max_cells: int | None = None) -> Column:
     """Cells a hub needs so that each holds about ``target_cell_work`` paths.
 
-    ``ceil(work / target)`` clamped to ``1..max_cells``. A fixed budget ``P``
-    leaves a hub with ``10^12`` paths at ``10^10`` paths per cell however many
-    executors the cluster has; this budget grows with the hub instead, and the
-    cap bounds how often one edge can be copied (at most ``max_cells`` times).
+    ``ceil(work / target)``, one at least. A fixed budget ``P`` leaves a hub with
+    ``10^12`` paths at ``10^10`` paths per cell however many executors the cluster
+    has; this budget grows with the hub instead. ``max_cells`` limits it if given.
     """
-    need = F.ceil(work.cast("double") / F.lit(float(target_cell_work)))
-    return F.least(F.lit(max_cells).cast("long"), F.greatest(F.lit(1).cast("long"), need)).cast("int")
+    need = F.greatest(F.lit(1).cast("long"), F.ceil(work.cast("double") / F.lit(float(target_cell_work))))
+    return need if max_cells is None else F.least(F.lit(max_cells).cast("long"), need)
 
 
 def adaptive_grid(
-    in_deg: Column, out_deg: Column, work: Column, target_cell_work: int, max_cells: int
+    in_deg: Column, out_deg: Column, work: Column, target_cell_work: int, max_cells: int | None = None
 ) -> tuple[Column, Column]:
-    """The balanced grid under the per-hub budget of :func:`adaptive_cells`."""
-    return balanced_grid(in_deg, out_deg, adaptive_cells(work, target_cell_work, max_cells))
+    """The balanced grid under the per-hub budget of :func:`adaptive_cells`.
+
+    A side never has more parts than the hub has edges on it, so an edge is copied
+    about ``sqrt(work / target)`` times.
+    """
+    r, s = balanced_grid(in_deg, out_deg, adaptive_cells(work, target_cell_work, max_cells))
+    one = F.lit(1).cast("long")
+    return F.least(r, F.greatest(in_deg, one)).cast("int"), F.least(s, F.greatest(out_deg, one)).cast("int")
 
 
 def salt1d_grid(cells: int) -> tuple[Column, Column]:

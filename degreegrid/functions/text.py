@@ -43,12 +43,14 @@ def parse_epoch_or_iso(c: Column) -> Column:
     t = strip_space(c)
     micros = (t.try_cast("decimal(38,6)") * F.lit(1000000)).try_cast("bigint")
     epoch = F.when(t.rlike(r"^[0-9]+(\.[0-9]+)?$"), F.timestamp_micros(micros))
-    iso = F.when(
-        t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9:.]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"),
-        t.try_cast("timestamp"),
+    # Text without a zone is UTC, whatever the session's time zone.
+    zoned = (
+        F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.concat(t, F.lit("T00:00:00Z")))
+        .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9:.]+$"), F.concat(t, F.lit("Z")))
+        .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9:.]+)?(Z|[+-][0-9]{2}:?[0-9]{2})$"), t)
     )
-    ts = F.coalesce(epoch, iso)
-    return F.when(ts >= F.lit("1970-01-01 00:00:00").cast("timestamp"), ts)
+    ts = F.coalesce(epoch, zoned.try_cast("timestamp"))
+    return F.when(F.unix_micros(ts) >= 0, ts)
 
 
 def normalize_origin(c: Column) -> Column:

@@ -24,9 +24,6 @@ from degreegrid.operators.lookup import SizedLookup
 
 POLICIES = ("balanced", "rounded", "salt1d")
 
-# Largest per-hub cell budget of the adaptive grid: an edge is copied at most this often.
-DEFAULT_MAX_CELLS = 10_000
-
 
 def grid_shape(policy: str, cells: int) -> tuple[Column, Column]:
     """``(r, s)`` columns for a row holding ``in_deg`` and ``out_deg``."""
@@ -45,10 +42,10 @@ def hub_grid(hubs: DataFrame, cells: int = DEFAULT_CELLS, policy: str = "balance
     return hubs.select("id", "in_deg", "out_deg", "work", r.alias("r"), s.alias("s"))
 
 
-def adaptive_hub_grid(hubs: DataFrame, target_cell_work: int, max_cells: int = DEFAULT_MAX_CELLS) -> DataFrame:
+def adaptive_hub_grid(hubs: DataFrame, target_cell_work: int, max_cells: int | None = None) -> DataFrame:
     """``(id, in_deg, out_deg, work, cells, r, s, mean_cell_work)`` with a budget that follows each hub's work.
 
-    ``cells`` is the hub's budget (``ceil(work/target)`` within ``1..max_cells``),
+    ``cells`` is the hub's budget (``ceil(work/target)``),
     ``r x s`` its balanced grid within that budget and ``mean_cell_work`` the
     paths per cell when the hash spreads edges evenly. The result feeds
     :func:`grid_lookup` like any other grid.
@@ -61,6 +58,11 @@ def adaptive_hub_grid(hubs: DataFrame, target_cell_work: int, max_cells: int = D
     ).withColumn("mean_cell_work", F.ceil(F.col("work") / (F.col("r") * F.col("s"))).cast("bigint"))
 
 
+def adaptive_lookup(profile: DataFrame, target_cell_work: int) -> SizedLookup:
+    """Grid lookup of the vertices above ``target_cell_work`` paths; all others keep one cell."""
+    return grid_lookup(adaptive_hub_grid(profile.where(F.col("work") > target_cell_work), target_cell_work))
+
+
 def grid_lookup(grid: DataFrame, max_broadcast_rows: int | None = None) -> SizedLookup:
     """Size-checked lookup of ``(r, s)`` by vertex id, heaviest vertices broadcast first."""
     table = grid.select("id", "r", "s", (F.col("in_deg") + F.col("out_deg")).alias("load"))

@@ -7,15 +7,17 @@ from the application's own event log, read back as a table with the
 event-log reader, so nothing depends on the web UI. Path counts must be equal
 across all conditions and runs; a mismatch raises.
 
-When the calling session does not write an event log, the benchmark runs as
-its own Spark application (``python -m degreegrid.plans.benchmark_app``) with
-event logging enabled, and its outputs are read back.
+When the calling session writes no event log, or a compressed one (which cannot
+be read while it is open), the benchmark runs as its own Spark application
+(``python -m degreegrid.plans.benchmark_app``) with event logging enabled, and its
+outputs are read back.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import statistics
 import subprocess
 import sys
 import time
@@ -50,18 +52,30 @@ CONDITIONS = {
     "salt1d": Condition("salt1d", "1-D salting", False, "salt1d"),
 }
 
-# Session settings each condition runs with; restored afterwards.
+# Session settings that every timed run shares; restored afterwards. Automatic broadcast
+# joins are off, so that the plain plan is a shuffle join whose skew can be measured; hub
+# lookups keep their size-checked broadcast.
+TIMED_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+}
 _AQE_KEYS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
-def event_log_enabled(spark: SparkSession) -> bool:
-    return spark.conf.get("spark.eventLog.enabled", "false").lower() == "true"
+def event_log_readable(spark: SparkSession) -> bool:
+    """Whether this session writes an event log that can be read while it is open."""
+    return (
+        spark.conf.get("spark.eventLog.enabled", "false").lower() == "true"
+        and spark.conf.get("spark.eventLog.compress", "true").lower() == "false"
+    )
 
 
 def _event_log_path(spark: SparkSession) -> str:
+    """The application's log: a folder of rolling files or a single file, open or closed."""
     root = spark.conf.get("spark.eventLog.dir").rstrip("/")
-    app = spark.sparkContext.applicationId
-    return f"{root}/eventlog_v2_{app}/events_*"
+    return f"{root}/*{spark.sparkContext.applicationId}*"
 
 
 def _read_own_event_log(spark: SparkSession) -> DataFrame:
@@ -95,6 +109,21 @@ def _wait_for_job_ends(spark: SparkSession, job_ids: list[int], timeout_s: float
         if wanted <= {r["j"] for r in ends}:
             return
         time.sleep(0.2)
+    missing = sorted(wanted - {r["j"] for r in ends})
+    raise TimeoutError(f"the event log holds no end of jobs {missing} after {timeout_s:.0f} s")
+
+
+def summarize_runs(runs: list[dict]) -> dict:
+    """Per metric of a condition's runs: mean, sample deviation and the values; runs without a value are left out."""
+    summary = {}
+    for metric in runs[0] if runs else ():
+        values = [r[metric] for r in runs if r[metric] is not None]
+        summary[metric] = {
+            "mean": statistics.fmean(values) if values else None,
+            "std": statistics.stdev(values) if len(values) > 1 else 0.0,
+            "values": values,
+        }
+    return summary
 
 
 def _count_frame(edges: DataFrame, plan: str, lookup, lookup_1d) -> DataFrame:
@@ -120,8 +149,8 @@ def run_benchmark(
     measured: int = 3,
 ) -> dict:
     """Run every condition and return the results document as a dict (small: one entry per run)."""
-    if not event_log_enabled(spark):
-        raise RuntimeError("run_benchmark needs spark.eventLog.enabled=true in this session")
+    if not event_log_readable(spark):
+        raise RuntimeError("run_benchmark needs an uncompressed event log (spark.eventLog.enabled, spark.eventLog.compress)")
     sc = spark.sparkContext
     edges = edges.persist()
     n_edges = edges.count()
@@ -133,10 +162,12 @@ def run_benchmark(
     tops = [r.asDict() for r in top_hubs(profile, 10, cells).collect()]
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    saved = {k: spark.conf.get(k, None) for k in _AQE_KEYS}
+    saved = {k: spark.conf.get(k, None) for k in (*_AQE_KEYS, *TIMED_SETTINGS)}
     runs: list[dict] = []
     job_ids: list[int] = []
     try:
+        for k, v in TIMED_SETTINGS.items():
+            spark.conf.set(k, v)
         for key in conditions:
             cond = CONDITIONS[key]
             spark.conf.set("spark.sql.adaptive.enabled", str(cond.aqe).lower())
@@ -197,7 +228,7 @@ def run_benchmark(
                     "path_count": r["path_count"],
                 }
             )
-        results[key] = {"condition": cond.label, "aqe": cond.aqe, "runs": cruns}
+        results[key] = {"condition": cond.label, "aqe": cond.aqe, "runs": cruns, "summary": summarize_runs(cruns)}
 
     profile.unpersist()
     edges.unpersist()
@@ -307,7 +338,7 @@ def suite_edges(spark: SparkSession, suite: str, tables_dir: str) -> tuple[DataF
 def benchmark_document(spark: SparkSession, suite: str, tables_dir: str) -> tuple[dict, str]:
     """Run a suite (in this application when it logs events, else as its own) and return (document, folder)."""
     out = scratch_path(spark, f"bench_{suite}")
-    if event_log_enabled(spark):
+    if event_log_readable(spark):
         edges, theta, cells = suite_edges(spark, suite, tables_dir)
         dataset, conds = SUITES[suite]
         doc = run_benchmark(spark, edges, dataset, conds, theta, cells)

@@ -34,6 +34,7 @@ def main() -> None:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.eventLog.enabled", "true")
         .config("spark.eventLog.compress", "false")
+        .config("spark.eventLog.rolling.enabled", "false")
         .config("spark.eventLog.dir", log_dir)
         .config("spark.checkpoint.dir", f"{a.out}/checkpoint")
         .config("spark.sql.shuffle.partitions", a.shuffle_partitions)

@@ -308,7 +308,7 @@ def hub_grid_adaptive(
     tables_dir: str,
     theta: int = DEFAULT_THETA,
     target_cell_work: int | None = None,
-    max_cells: int = G.DEFAULT_MAX_CELLS,
+    max_cells: int | None = None,
 ) -> DataFrame:
     """Per hub, a grid whose cell budget follows its work: about ``target_cell_work`` paths per cell.
 
@@ -324,7 +324,7 @@ def two_hop_count_adaptive(
     tables_dir: str,
     theta: int = DEFAULT_THETA,
     target_cell_work: int | None = None,
-    max_cells: int = G.DEFAULT_MAX_CELLS,
+    max_cells: int | None = None,
 ) -> DataFrame:
     """Path count by the single-pass plan on adaptive hub grids; equal to the plain count."""
     e = _edges(spark, tables_dir)
@@ -452,12 +452,12 @@ def two_hop_count_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def indirect_top_k(
-    spark: SparkSession, tables_dir: str, k: int = 10, theta: int = DEFAULT_THETA, cells: int = DEFAULT_CELLS
+    spark: SparkSession, tables_dir: str, k: int = 10, theta: int = DEFAULT_THETA
 ) -> DataFrame:
     """Who-to-follow: per follower the ``k`` best accounts it reaches in two hops but does not follow."""
     e = _edges(spark, tables_dir)
     distinct_edges = R.direct_pairs(e).select(F.col("a").alias("src"), F.col("c").alias("dst"))
-    return R.suggestions(e, _hub_lookup(degree_profile(distinct_edges), theta, cells), k)
+    return R.suggestions(e, G.adaptive_lookup(degree_profile(distinct_edges), theta), k)
 
 
 def two_hop_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -470,7 +470,7 @@ def distinct_two_hop_pairs(
 ) -> DataFrame:
     """Exact path count, distinct ``(a, c)`` pairs and self pairs."""
     e = _edges(spark, tables_dir)
-    return R.distinct_pairs_summary(R.weighted_pair_paths(e, _hub_lookup(degree_profile(e), theta, cells)))
+    return R.distinct_pairs_summary(R.weighted_pair_paths(e, G.adaptive_lookup(degree_profile(e), theta)))
 
 
 def distinct_two_hop_pairs_approx(
@@ -479,15 +479,15 @@ def distinct_two_hop_pairs_approx(
     """Exact path count and a HyperLogLog estimate of distinct ``(a, c)`` pairs."""
     e = _edges(spark, tables_dir)
     profile = degree_profile(e)
-    paths = R.weighted_pair_paths(e, _hub_lookup(profile, theta, cells))
+    paths = R.weighted_pair_paths(e, G.adaptive_lookup(profile, theta))
     return R.distinct_pairs_estimate(paths, T.algebraic_count(profile))
 
 
 def follows_daily_hub_intake(spark: SparkSession, tables_dir: str, theta: int = DEFAULT_THETA) -> DataFrame:
     """New followers per UTC day of each hub account, late rows counted on their own day."""
     f = read_follows(spark, table_path(tables_dir, "follows"))
-    hubs = threshold_hubs(degree_profile(follow_edges(f)), theta).select("id", "work")
-    lookup = SizedLookup.build(hubs, key="id", weight="work")
+    hubs = threshold_hubs(degree_profile(follow_edges(f)), theta).select("id", "in_deg")
+    lookup = SizedLookup.build(hubs, key="id", weight="in_deg")
     rows = f.where(F.col("created_at").isNotNull()).select("dst", "created_at")
     return daily_intake(lookup.inner(rows, "dst"))
 
@@ -514,5 +514,5 @@ def two_hop_plan_compare(
     hubs = threshold_hubs(profile, theta)
     adaptive = G.grid_lookup(G.adaptive_hub_grid(hubs, theta))
     return T.plan_counts(
-        e, _hub_lookup(profile, theta, cells), _hub_lookup(profile, theta, cells, "salt1d"), lookup_adaptive=adaptive
+        e, G.adaptive_lookup(profile, theta), _hub_lookup(profile, theta, cells, "salt1d"), lookup_adaptive=adaptive
     )

@@ -61,16 +61,16 @@ def _uniform_id(seed: int, stream: int, n: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col("id"), F.lit(seed), F.lit(stream)), F.lit(n)).cast("bigint")
 
 
-def _partitions(spark: SparkSession, rows: int) -> int:
+def _partitions(rows: int) -> int:
     per = 2_000_000
-    return max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / per)))
+    return max(1, math.ceil(rows / per))
 
 
 def noise_edges(spark: SparkSession, n_vertices: int, n_edges: int, seed: int) -> DataFrame:
     """``n_edges`` edges with both ends drawn uniformly and independently from ``0..n_vertices-1``."""
     if n_edges <= 0 or n_vertices <= 0:
         return spark.range(0).select(F.col("id").alias("src"), F.col("id").alias("dst"))
-    base = spark.range(0, n_edges, 1, _partitions(spark, n_edges))
+    base = spark.range(0, n_edges, 1, _partitions(n_edges))
     return base.select(_uniform_id(seed, 1, n_vertices).alias("src"), _uniform_id(seed, 2, n_vertices).alias("dst"))
 
 
@@ -118,10 +118,11 @@ def uniform_graph(spark: SparkSession, spec: GraphSpec) -> DataFrame:
     d = spec.noise_edges // n if n > 0 else 0
     if n <= 1 or d <= 0:
         return spark.range(0).select(F.col("id").alias("src"), F.col("id").alias("dst"))
-    d = min(d, n - 1)
+    if d > n - 1:
+        raise ValueError(f"graph {spec.name!r}: {d} distinct edges per vertex need more than {n} vertices")
     step = _coprime_step(n - 1)
     start = spec.seed % (n - 1)
-    base = spark.range(0, n * d, 1, _partitions(spark, n * d))
+    base = spark.range(0, n * d, 1, _partitions(n * d))
     v = F.floor(F.col("id") / F.lit(d)).cast("bigint")
     k = F.pmod(F.col("id"), F.lit(d))
     off = F.lit(1) + F.pmod(F.lit(start) + k * F.lit(step), F.lit(n - 1))

@@ -20,11 +20,8 @@ TOTALS_SCHEMA = "app_id string, " + ", ".join(f"{c} bigint" for c in TOTALS)
 
 def streaming_task_totals(lines: DataFrame) -> DataFrame:
     """Running task totals per application from a stream of event-log lines."""
-    unique = lines.dropDuplicates(L.LINE_KEY)
-    events = unique.select(*L.LINE_KEY, F.expr("try_parse_json(line)").alias("ev")).withColumn(
-        "event", F.expr("try_variant_get(ev, '$.Event', 'string')")
-    )
-    t = L.task_ends(events)
+    # Only keys of task-end lines stay in the stream's state.
+    t = L.task_fields(L.parse_events(lines)).dropDuplicates(L.LINE_KEY)
     return t.groupBy("app_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("tasks"),
         F.count(F.when(~F.col("succeeded"), 1)).cast("bigint").alias("failed_tasks"),

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from degreegrid.operators.profile import degree_profile
@@ -47,3 +48,8 @@ def test_byte_skew_graph(spark):
     assert g.where(F.col("dst") != 0).agg(F.max(F.length("payload"))).first()[0] <= 64
     w = degree_profile(g.select("src", "dst")).where(F.col("id") == 0).first().work
     assert w <= 250000
+
+
+def test_uniform_graph_needs_enough_vertices(spark):
+    with pytest.raises(ValueError, match="tight"):
+        GEN.uniform_graph(spark, _spec(name="tight", kind="uniform", n_vertices=5, noise_edges=50, n_hubs=0))

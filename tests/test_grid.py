@@ -125,3 +125,13 @@ def test_adaptive_grid_paths_equal_brute_force(spark):
         lookup = grid_lookup(grid, max_broadcast_rows=max_rows)
         assert bag(T.unified_paths(e, lookup), ["a", "b", "c"]) == want
         assert bag(T.branch_paths(e, lookup), ["a", "b", "c"]) == want
+
+
+def test_cell_work_stays_near_the_target_for_any_hub(spark):
+    from degreegrid.operators.grid import adaptive_hub_grid
+
+    rows = [(1, 10**7, 10**7, 10**14), (2, 3, 10**12, 3 * 10**12)]
+    hubs = spark.createDataFrame(rows, "id bigint, in_deg bigint, out_deg bigint, work bigint")
+    got = {r["id"]: r for r in adaptive_hub_grid(hubs, target_cell_work=10**6).collect()}
+    assert 10**6 <= got[1]["mean_cell_work"] <= 1.1 * 10**6
+    assert got[2]["r"] <= 3

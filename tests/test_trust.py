@@ -75,3 +75,19 @@ def test_ingest_writes_valid_and_quarantine_tables(spark):
     valid, quarantine = S.ingest_ratings(_raw(spark), out)
     assert spark.read.parquet(valid).count() == 9
     assert spark.read.parquet(quarantine).count() == len(RAW) - 9
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from degreegrid.functions.text import parse_epoch_or_iso
+
+    # Made-up times; the last three are invalid or before 1970.
+    texts = ["100", "1970-01-01T00:01:40", "1970-01-01 00:01:40", "1970-01-01T02:01:40+02:00", "1970-01-02", "-1", "", "1969-12-31"]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([(t,) for t in texts], "t string").select(F.unix_seconds(parse_epoch_or_iso(F.col("t"))).alias("s"))
+        assert [r.s for r in df.collect()] == [100, 100, 100, 100, 86400, None, None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

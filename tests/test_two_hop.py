@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from degreegrid.operators import two_hop as T
-from degreegrid.operators.grid import adaptive_hub_grid, cell_work, grid_lookup, hub_grid, salt_in, salt_out
+from degreegrid.operators.grid import adaptive_hub_grid, adaptive_lookup, cell_work, grid_lookup, hub_grid, salt_in, salt_out
 from degreegrid.operators.hubs import threshold_hubs
 from degreegrid.operators.profile import degree_profile
 from tests.helpers import bag, brute_paths, edges_df
@@ -115,3 +115,12 @@ def test_unified_plan_is_one_join_with_broadcast_lookup(spark):
     plan = T.count_paths(T.unified_paths(e, lookup))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert plan.count("SortMergeJoin") + plan.count("ShuffledHashJoin") <= 1
+
+
+def test_id_with_the_smallest_hash_keeps_its_paths(spark):
+    """This id hashes to the smallest 64-bit value, whose absolute value overflows."""
+    low = -4360964622915849820
+    pairs = [(low, 1), (1, low), (low, low), (2, low), (low, 3)]
+    edges = edges_df(spark, pairs)
+    lookup = adaptive_lookup(degree_profile(edges), 1)
+    assert bag(T.unified_paths(edges, lookup), ["a", "b", "c"]) == brute_paths(pairs)
