@@ -72,6 +72,11 @@ class SizedLookup:
         cold = t.join(F.broadcast(hot.select(_KEY)), _KEY, "left_anti").select(_KEY, *values)
         return cls(hot=hot, cold=cold, rows=rows, values=values)
 
+    def total(self, value: F.Column) -> int:
+        """Sum of a whole-number expression over all rows of the table."""
+        parts = [self.hot] if self.cold is None else [self.hot, self.cold]
+        return sum(p.agg(F.sum(value)).first()[0] or 0 for p in parts)
+
     def _hot_keys(self) -> DataFrame:
         return F.broadcast(self.hot.select(_KEY))
 

@@ -26,6 +26,11 @@ from degreegrid.operators.lookup import SizedLookup
 
 STRATEGIES = ("plain", "unified", "branch", "salt1d")
 
+# A cell join has a partition for every so many hub cells, within this many times the session's partitions,
+# so that many small hubs do not make more tasks than Spark can schedule.
+CELLS_PER_PARTITION = 8
+MOST_PARTITIONS = 10
+
 # DuckDB over follows: the plain self-join count every plan must equal.
 TWO_HOP_COUNT_SQL = """
 SELECT COUNT(*) AS path_count FROM follows e1 JOIN follows e2 ON e1.dst = e2.src
@@ -56,10 +61,13 @@ def _carried(left: DataFrame, right: DataFrame) -> list[str]:
     return [c for c in left.columns + right.columns if c not in skip]
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
+def cell_partitions(lookup: SizedLookup, partitions: int | None = None) -> int:
+    """Partitions of a cell join: ``partitions`` if given, else the session's number or more for many cells."""
     if partitions:
         return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    session = int(lookup.hot.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = lookup.total(F.col("r").cast("bigint") * F.col("s"))
+    return min(max(session, -(-cells // CELLS_PER_PARTITION)), MOST_PARTITIONS * session)
 
 
 def _grid_in(first: DataFrame) -> DataFrame:
@@ -82,14 +90,13 @@ def _grid_out(second: DataFrame) -> DataFrame:
     )
 
 
-def _cell_join(left: DataFrame, right: DataFrame, partitions: int | None) -> DataFrame:
+def _cell_join(left: DataFrame, right: DataFrame, n: int) -> DataFrame:
     """Join on ``(b, row, col)`` with explicit hash partitioning of both sides.
 
     An explicit repartition by number is never coalesced by adaptive
     execution, so the cells of one hub stay spread over tasks instead of being
     merged back into the partition that the grid was meant to split.
     """
-    n = _partitions(left, partitions)
     keys = ["b", "row", "col"]
     joined = left.repartition(n, *keys).join(right.repartition(n, *keys), keys)
     return joined.select("a", "b", "c", *_carried(left, right))
@@ -111,7 +118,7 @@ def unified_paths(
         return plain_paths(e1, e2)
     left = _grid_in(lookup.left(_first_hop(e1), "b"))
     right = _grid_out(lookup.left(_second_hop(e2), "b"))
-    return _cell_join(left, right, partitions)
+    return _cell_join(left, right, cell_partitions(lookup, partitions))
 
 
 def hub_paths(
@@ -121,7 +128,7 @@ def hub_paths(
     e2 = e1 if e2 is None else e2
     left = _grid_in(lookup.inner(_first_hop(e1), "b"))
     right = _grid_out(lookup.inner(_second_hop(e2), "b"))
-    return _cell_join(left, right, partitions)
+    return _cell_join(left, right, cell_partitions(lookup, partitions))
 
 
 def nonhub_paths(e1: DataFrame, lookup: SizedLookup, e2: DataFrame | None = None) -> DataFrame:
@@ -198,7 +205,7 @@ def salt1d_count(
     else:
         left_all = _grid_in(lookup.left(_first_hop(e1, keep_null=True), "b"))
         right = _grid_out(lookup.left(_second_hop(e2), "b"))
-        paths = _cell_join(left_all.where(F.col("b").isNotNull()), right, partitions)
+        paths = _cell_join(left_all.where(F.col("b").isNotNull()), right, cell_partitions(lookup, partitions))
     tagged = (
         paths.select(F.lit("p").alias("t"))
         .unionByName(left_all.select(F.lit("s").alias("t")))

@@ -21,7 +21,7 @@ import statistics
 import subprocess
 import sys
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,10 +127,14 @@ def summarize_runs(runs: list[dict]) -> dict:
 
 
 def _count_frame(edges: DataFrame, plan: str, lookup, lookup_1d) -> DataFrame:
-    if plan == "plain":
-        return T.count_paths(T.plain_paths(edges))
-    if plan == "unified":
-        return T.count_paths(T.unified_paths(edges, lookup))
+    """The path count; columns besides ``src`` and ``dst`` ride with the first edge through the plain and unified join."""
+    carried = [c for c in edges.columns if c not in ("src", "dst")]
+    if plan in ("plain", "unified"):
+        second = edges.select("src", "dst")
+        paths = T.plain_paths(edges, second) if plan == "plain" else T.unified_paths(edges, lookup, second)
+        if not carried:
+            return T.count_paths(paths)
+        return paths.agg(F.count(F.lit(1)).alias("path_count"), *[F.max(F.length(c)).alias(c) for c in carried])
     if plan == "branch":
         return T.branch_count(edges, lookup).select("path_count")
     if plan == "salt1d":
@@ -138,6 +142,12 @@ def _count_frame(edges: DataFrame, plan: str, lookup, lookup_1d) -> DataFrame:
     raise ValueError(plan)
 
 
+def join_stage_tasks(tasks: DataFrame) -> DataFrame:
+    """Tasks of the stage that reads the most shuffled bytes in each job group: the join of the path count."""
+    read = tasks.groupBy("job_group", "stage_id").agg(F.coalesce(F.sum("shuffle_read_bytes"), F.lit(0)).alias("read"))
+    return tasks.join(read.groupBy("job_group").agg(F.max_by("stage_id", "read").alias("stage_id")), ["job_group", "stage_id"])
+
+
 def run_benchmark(
     spark: SparkSession,
     edges: DataFrame,
@@ -147,8 +157,14 @@ def run_benchmark(
     cells: int = DEFAULT_CELLS,
     warmup: int = 1,
     measured: int = 3,
+    settings: dict[str, str] | None = None,
+    join_stage: bool = False,
 ) -> dict:
-    """Run every condition and return the results document as a dict (small: one entry per run)."""
+    """Run every condition and return the results document as a dict (small: one entry per run).
+
+    ``settings`` are added to those of the timed runs. With ``join_stage`` the task
+    metrics cover the join stage only.
+    """
     if not event_log_readable(spark):
         raise RuntimeError("run_benchmark needs an uncompressed event log (spark.eventLog.enabled, spark.eventLog.compress)")
     sc = spark.sparkContext
@@ -162,11 +178,12 @@ def run_benchmark(
     tops = [r.asDict() for r in top_hubs(profile, 10, cells).collect()]
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    saved = {k: spark.conf.get(k, None) for k in (*_AQE_KEYS, *TIMED_SETTINGS)}
+    timed = TIMED_SETTINGS | (settings or {})
+    saved = {k: spark.conf.get(k, None) for k in (*_AQE_KEYS, *timed)}
     runs: list[dict] = []
     job_ids: list[int] = []
     try:
-        for k, v in TIMED_SETTINGS.items():
+        for k, v in timed.items():
             spark.conf.set(k, v)
         for key in conditions:
             cond = CONDITIONS[key]
@@ -196,6 +213,8 @@ def run_benchmark(
 
     _wait_for_job_ends(spark, job_ids)
     tasks = L.task_table(L.parse_events(_read_own_event_log(spark))).where(F.col("job_group").isNotNull())
+    if join_stage:
+        tasks = join_stage_tasks(tasks)
     stats = duration_stats(tasks, ["job_group"])
     totals = tasks.groupBy("job_group").agg(
         F.sum("shuffle_read_bytes").alias("shuffle_read_bytes"),
@@ -317,9 +336,29 @@ def run_as_application(spark: SparkSession, suite: str, tables_dir: str, out_dir
     return json.loads(text)
 
 
+@dataclass(frozen=True)
+class Suite:
+    """Graph and conditions of a benchmark, with further settings of its timed runs."""
+
+    dataset: str
+    conditions: tuple[str, ...]
+    settings: dict[str, str] = field(default_factory=dict)
+    join_stage: bool = False
+
+
+# Adaptive skew handling that already acts on the few megabytes of the synthetic graphs.
+EAGER_SKEW_HANDLING = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1MB",
+}
+_SYNTHETIC = ("aqe_off", "aqe_on", "grid_unified")
 SUITES = {
-    "social": ("follows", ["aqe_off", "aqe_on", "grid_branch"]),
-    "synthetic": ("compute_skew", ["aqe_off", "aqe_on", "grid_unified"]),
+    "social": Suite("follows", ("aqe_off", "aqe_on", "grid_branch")),
+    "synthetic": Suite("compute_skew", _SYNTHETIC),
+    "no_skew": Suite("uniform_control", _SYNTHETIC, EAGER_SKEW_HANDLING, join_stage=True),
+    "skew_in_bytes": Suite("byte_skew", _SYNTHETIC, EAGER_SKEW_HANDLING, join_stage=True),
+    "skew_in_work": Suite("compute_skew", _SYNTHETIC, EAGER_SKEW_HANDLING, join_stage=True),
 }
 
 
@@ -331,17 +370,25 @@ def suite_edges(spark: SparkSession, suite: str, tables_dir: str) -> tuple[DataF
 
     if suite == "social":
         return follow_edges(read_follows(spark, table_path(tables_dir, "follows"))), DEFAULT_THETA, DEFAULT_CELLS
-    spec = GEN.read_spec(spark.read.parquet(table_path(tables_dir, "graph_specs")), "compute_skew")
-    return GEN.compute_skew_graph(spark, spec).select("src", "dst"), spec.work_threshold, spec.p_cells
+    spec = GEN.read_spec(spark.read.parquet(table_path(tables_dir, "graph_specs")), SUITES[suite].dataset)
+    edges = GEN.byte_skew_graph(spark, spec) if spec.kind == "byte_skew" else GEN.build_graph(spark, spec)
+    return edges, spec.work_threshold, spec.p_cells
+
+
+def run_suite(spark: SparkSession, suite: str, tables_dir: str, warmup: int = 1, measured: int = 3) -> dict:
+    """Run a benchmark suite in this application and return its results document."""
+    edges, theta, cells = suite_edges(spark, suite, tables_dir)
+    s = SUITES[suite]
+    return run_benchmark(
+        spark, edges, s.dataset, list(s.conditions), theta, cells, warmup, measured, s.settings, s.join_stage
+    )
 
 
 def benchmark_document(spark: SparkSession, suite: str, tables_dir: str) -> tuple[dict, str]:
     """Run a suite (in this application when it logs events, else as its own) and return (document, folder)."""
     out = scratch_path(spark, f"bench_{suite}")
     if event_log_readable(spark):
-        edges, theta, cells = suite_edges(spark, suite, tables_dir)
-        dataset, conds = SUITES[suite]
-        doc = run_benchmark(spark, edges, dataset, conds, theta, cells)
+        doc = run_suite(spark, suite, tables_dir)
         write_document(spark, doc, f"{out}/document")
         return doc, out
     return run_as_application(spark, suite, tables_dir, out), out
@@ -366,3 +413,24 @@ def results_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.json(f"{out}/document", multiLine=False).select(
         "dataset", "edges", "topology", "config", "results", F.lit(f"{out}/document").alias("path")
     )
+
+
+def skew_shape_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plain joins against the grid on graphs without skew, with skew in bytes and with skew in work.
+
+    Shows where knowing the degrees beats skew handling by partition size: one row
+    per graph and condition, with means over the measured runs.
+    """
+    metrics = ("wall_clock_s", "max_task_ms", "p95_task_ms", "task_cv", "shuffle_read_bytes", "disk_spill_bytes")
+    rows = []
+    for suite in ("no_skew", "skew_in_bytes", "skew_in_work"):
+        doc, _ = benchmark_document(spark, suite, tables_dir)
+        for key, result in doc["results"].items():
+            means = [result["summary"][m]["mean"] for m in metrics]
+            rows.append((doc["dataset"], key, len(result["runs"]), doc["edges"], result["runs"][0]["path_count"], *means))
+    return spark.createDataFrame(
+        rows,
+        "graph string, condition string, measured_runs int, edges bigint, path_count bigint, "
+        "wall_clock_mean_s double, max_task_mean_ms double, p95_task_mean_ms double, task_cv_mean double, "
+        "shuffle_read_mean_bytes double, disk_spill_mean_bytes double",
+    )

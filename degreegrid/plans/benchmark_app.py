@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import SparkSession
 
-from degreegrid.plans.benchmark import SUITES, run_benchmark, suite_edges, write_document
+from degreegrid.plans.benchmark import SUITES, run_suite, write_document
 
 
 def main() -> None:
@@ -42,10 +42,7 @@ def main() -> None:
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
-    edges, theta, cells = suite_edges(spark, a.suite, a.tables)
-    dataset, conds = SUITES[a.suite]
-    doc = run_benchmark(spark, edges, dataset, conds, theta, cells, a.warmup, a.measured)
-    write_document(spark, doc, f"{a.out}/document")
+    write_document(spark, run_suite(spark, a.suite, a.tables, a.warmup, a.measured), f"{a.out}/document")
     spark.stop()
 
 

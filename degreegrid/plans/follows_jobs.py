@@ -112,14 +112,14 @@ FROM g0
 HUB_GRID_FLOOR_SQL = f"SELECT * FROM ({_PROFILE_GRID_SQL}) WHERE work > 1000000"
 
 # DuckDB over follows: hubs (work > 1,000,000) with a budget of ceil(work / 1,000,000) cells,
-# at most 10,000, shaped by the balanced rule under that budget.
+# shaped by the balanced rule under that budget.
 HUB_GRID_ADAPTIVE_SQL = """
 WITH ends AS (
     SELECT dst AS id, 1 AS i, 0 AS o FROM follows WHERE dst IS NOT NULL
     UNION ALL SELECT src, 0, 1 FROM follows WHERE src IS NOT NULL),
 d AS (SELECT id, CAST(SUM(i) AS BIGINT) AS in_deg, CAST(SUM(o) AS BIGINT) AS out_deg FROM ends GROUP BY id),
 h AS (SELECT id, in_deg, out_deg, in_deg * out_deg AS work,
-             CAST(LEAST(10000, GREATEST(1, CEIL(in_deg * out_deg / 1000000.0))) AS INTEGER) AS cells
+             CAST(CEIL(in_deg * out_deg / 1000000.0) AS INTEGER) AS cells
       FROM d WHERE in_deg * out_deg > 1000000),
 g0 AS (SELECT *, GREATEST(1.0, LEAST(cells * 1.0, FLOOR(SQRT(in_deg * cells * 1.0 / GREATEST(out_deg, 1))))) AS r0,
                  GREATEST(1.0, LEAST(cells * 1.0, FLOOR(SQRT(out_deg * cells * 1.0 / GREATEST(in_deg, 1))))) AS s0 FROM h),
@@ -473,14 +473,10 @@ def distinct_two_hop_pairs(
     return R.distinct_pairs_summary(R.weighted_pair_paths(e, G.adaptive_lookup(degree_profile(e), theta)))
 
 
-def distinct_two_hop_pairs_approx(
-    spark: SparkSession, tables_dir: str, theta: int = DEFAULT_THETA, cells: int = DEFAULT_CELLS
-) -> DataFrame:
-    """Exact path count and a HyperLogLog estimate of distinct ``(a, c)`` pairs."""
+def distinct_two_hop_pairs_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact path count and a HyperLogLog estimate of distinct ``(a, c)`` pairs, without listing paths."""
     e = _edges(spark, tables_dir)
-    profile = degree_profile(e)
-    paths = R.weighted_pair_paths(e, G.adaptive_lookup(profile, theta))
-    return R.distinct_pairs_estimate(paths, T.algebraic_count(profile))
+    return R.distinct_pairs_estimate(e, degree_profile(e))
 
 
 def follows_daily_hub_intake(spark: SparkSession, tables_dir: str, theta: int = DEFAULT_THETA) -> DataFrame:

@@ -134,17 +134,21 @@ def byte_skew_graph(spark: SparkSession, spec: GraphSpec) -> DataFrame:
 
     Noise rows carry 0..64 characters. ``HEAVY_ROWS`` extra edges into vertex 0
     carry payloads totalling at least ``heavy_key_bytes``, so the key is heavy
-    in bytes while its two-hop work stays small.
+    in bytes while its two-hop work stays small. They are seeded hex digits, which
+    stay as heavy when a shuffle compresses them.
     """
     noise = noise_edges(spark, spec.n_vertices, spec.noise_edges, spec.seed)
     length = F.pmod(F.xxhash64(F.col("src"), F.col("dst"), F.lit(spec.seed), F.lit(3)), F.lit(MAX_NOISE_PAYLOAD + 1))
     noise = noise.select("src", "dst", F.repeat(F.lit("n"), length.cast("int")).alias("payload"))
     heavy_bytes = spec.heavy_key_bytes or 0
     per_row = -(-heavy_bytes // HEAVY_ROWS) if heavy_bytes > 0 else 0
+    digits = F.transform(
+        F.sequence(F.lit(1), F.lit(-(-per_row // 16))), lambda i: F.lpad(F.hex(F.xxhash64("id", i, F.lit(spec.seed))), 16, "0")
+    )
     heavy = spark.range(0, HEAVY_ROWS if heavy_bytes > 0 else 0).select(
         (F.lit(HEAVY_SOURCE_BASE) + F.col("id")).alias("src"),
         F.lit(0).cast("bigint").alias("dst"),
-        F.repeat(F.lit("h"), per_row).alias("payload"),
+        F.array_join(digits, "").alias("payload"),
     )
     return noise.unionByName(heavy)
 

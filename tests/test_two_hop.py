@@ -124,3 +124,18 @@ def test_id_with_the_smallest_hash_keeps_its_paths(spark):
     edges = edges_df(spark, pairs)
     lookup = adaptive_lookup(degree_profile(edges), 1)
     assert bag(T.unified_paths(edges, lookup), ["a", "b", "c"]) == brute_paths(pairs)
+
+
+def test_partitions_grow_with_the_cells_within_bounds(spark):
+    from degreegrid.operators.two_hop import MOST_PARTITIONS, cell_partitions
+
+    session = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def partitions(hubs):
+        grid = spark.range(hubs).selectExpr("id", "1L as in_deg", "1L as out_deg", "10 as r", "10 as s")
+        return cell_partitions(grid_lookup(grid, max_broadcast_rows=3))
+
+    assert partitions(0) == session
+    assert partitions(2) == 25
+    assert partitions(4) == 50
+    assert partitions(1000) == MOST_PARTITIONS * session
