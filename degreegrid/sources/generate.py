@@ -62,7 +62,7 @@ def _uniform_id(seed: int, stream: int, n: int) -> F.Column:
 
 
 def _partitions(rows: int) -> int:
-    per = 2_000_000
+    per = 250_000
     return max(1, math.ceil(rows / per))
 
 
