@@ -8,6 +8,7 @@ positions are kept, so that a shared hash points at the shared passage.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 from collections.abc import Iterator
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from degreegrid.runtime import reliable_checkpoint
 
 GRAM = 16
-WINDOW = 64
+WINDOW = 8
 
 _BASE = 0x100000001B3
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -66,8 +67,8 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def fingerprint(hashes: np.ndarray) -> str:
-    """The distinct chosen hashes in ascending order, eight hex digits each."""
-    return np.unique(hashes).astype(">u4").tobytes().hex()
+    """Base64 of the distinct chosen hashes in ascending order, four bytes each with the highest first."""
+    return base64.b64encode(np.unique(hashes).astype(">u4").tobytes()).decode()
 
 
 def fingerprint_documents(docs: DataFrame, text: str = "text") -> DataFrame:

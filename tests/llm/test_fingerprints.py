@@ -3,7 +3,7 @@ import hashlib
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from degreegrid.llm.fingerprints import GRAM, WINDOW, compare_edits, edited_text, fingerprint_documents, winnow
+from degreegrid.llm.fingerprints import GRAM, WINDOW, compare_edits, edited_text, fingerprint_documents, likeness, winnow
 
 
 def _grams(text):
@@ -31,6 +31,13 @@ def test_a_shared_passage_is_always_met():
     assert set(a.tolist()) & set(b.tolist())
 
 
+def test_a_short_text_keeps_a_part_of_its_likeness_when_half_is_replaced():
+    following = "0123456789" * 6
+    for n in range(40):
+        text = hashlib.sha256(str(n).encode()).hexdigest()[:60]
+        assert 0 < likeness(winnow(text)[0], winnow(edited_text(text, following))[0]) < 1, n
+
+
 def test_documents_follow_each_other_by_id(spark):
     texts = {i * 3: f"text number {i} " * (i % 7) for i in range(60)}
     rows = [(k, v or None) for k, v in texts.items()]
