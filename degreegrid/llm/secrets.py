@@ -25,15 +25,18 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]*KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
-# Base64 of a sequence tag with a long-form length, or of the OpenSSH key magic.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/])(?:MI[A-P]|MH|MF|ME|MD|MC|b3BlbnNzaC1rZXkt)[A-Za-z0-9+/]{28,}={0,2}")
+ANY_HEX = re.compile(r"[0-9A-Fa-f]{24,}")
+UPPER_HEX = re.compile(r"[0-9A-F]{24,}")
+# In JSON and environment strings, line breaks (and at times slashes) are escaped.
+ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]*KEY)-----((?:[A-Za-z0-9+/=\s]++|\\++[nr/])++)-----END \1-----")
+# Base64 of a sequence tag with its length, or of the OpenSSH key magic.
+ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nr]))(?:MI[A-P]|M[B-H]|b3BlbnNzaC1rZXkt)[A-Za-z0-9+/]{28,}={0,2}")
 KINDS = ("assign", "access", "hex", "signed_token", "private_key", "encoded_key", "hex_key")
 OPENSSH_MAGIC = b"openssh-key-v1\0"
 
 
 def _decode64(text: str) -> bytes:
-    clean = re.sub(r"\s+", "", text).replace("-", "+").replace("_", "/").rstrip("=")
+    clean = re.sub(r"\s+|\\+[nr]?", "", text).replace("-", "+").replace("_", "/").rstrip("=")
     try:
         return base64.b64decode(clean + "=" * (-len(clean) % 4), validate=True)
     except (binascii.Error, ValueError):
@@ -88,8 +91,10 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     spans += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     for m in HEX.finditer(text):
         spans.append(("hex", *m.span()))
-        if len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0])):
-            spans.append(("hex_key", *m.span()))
+    for m in ANY_HEX.finditer(text):
+        # Next to a letter of the other case, a key is the run of its own case.
+        runs = {m.span(), *(r.span() for case in (HEX, UPPER_HEX) for r in case.finditer(text, *m.span()))}
+        spans += [("hex_key", a, b) for a, b in runs if (b - a) % 2 == 0 and is_key(bytes.fromhex(text[a:b]))]
     if "eyJ" in text:
         spans += [("signed_token", *m.span()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
     if "-----BEGIN " in text:
