@@ -46,10 +46,9 @@ REPORT_SCHEMA = (
 def _fault() -> Column:
     """The first fault of a turn: blank, duplicate (seen earlier in its conversation), truncated, or none."""
     end = F.rtrim("text", F.lit(BLANKS))
-    same = Window.partitionBy("conv", "role", F.sha2("text", 256)).orderBy("at")
     return (
         F.when(end == "", "blank")
-        .when(F.row_number().over(same) > 1, "duplicate")
+        .when(F.col("copy") > 1, "duplicate")
         .when(~F.right(end, F.lit(1)).isin(".", "!", "?"), "truncated")
         .otherwise("")
     )
@@ -158,11 +157,13 @@ def repair_conversations(messages: DataFrame) -> DataFrame:
         F.coalesce(F.col("turn").cast("string"), F.lit("")).alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
-    ).withColumn("fault", _fault())
+    )
+    same = Window.partitionBy("conv", "role", F.sha2("text", 256)).orderBy("at")
+    turns = turns.withColumn("copy", F.row_number().over(same)).withColumn("fault", _fault())
     last_first = turns.repartition("conv").sortWithinPartitions(
-        "conv", F.col("at").desc_nulls_last(), F.desc("role"), F.desc("text")
+        "conv", F.col("at").desc_nulls_last(), F.desc("role"), F.desc("text"), F.desc("copy")
     )
-    planned = last_first.drop("at").mapInPandas(_plan, PLAN_SCHEMA)
+    planned = last_first.drop("at", "copy").mapInPandas(_plan, PLAN_SCHEMA)
     edits = planned.sortWithinPartitions("conv", F.desc("back")).drop("back").mapInPandas(_apply, EDIT_SCHEMA)
     return edits.select(
         F.nullif("conv", F.lit("")).cast(kind).alias("conv_id"), "step", "edit",

@@ -75,6 +75,9 @@ def test_equals_a_search_through_all_edits(spark):
         ]
         for c in range(250)
     }
+    # Rows delivered twice, next to each other in the order of turns.
+    for turns in list(conversations.values())[::3]:
+        turns += [turns[0]] * rng.randint(1, 2)
     conversations[None] = [(0, "user", "Hello."), (1, "user", "Hello.")]
     assert reports(spark, conversations) == {c: expected(turns) for c, turns in conversations.items()}
 
