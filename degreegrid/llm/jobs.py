@@ -12,6 +12,7 @@ from degreegrid.llm.line_dedup import remove_repeated_lines
 from degreegrid.llm.mixture import mix_sources
 from degreegrid.llm.near_duplicates import near_duplicates
 from degreegrid.llm.quality import score_quality, train_quality
+from degreegrid.llm.repeated_passages import remove_repeated_passages
 from degreegrid.llm.secrets import scan_secrets, secret_digest
 from degreegrid.llm.toxicity import score_toxicity, train_toxicity
 from degreegrid.llm.web_pages import extract_text
@@ -78,3 +79,9 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents sampled to flattened shares of source, language and topic."""
     docs = read_table(spark, tables_dir, "documents")
     return mix_sources(docs).select("doc_id", "source", "lang", "topic", "tokens", "weight", "copies")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every document, how many of its words lie in repeated passages, and a digest of the rest."""
+    cut = remove_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
