@@ -32,7 +32,7 @@ WINDOW = 35
 PREFIX = 8
 # More suffixes than this under one prefix lengthen it; a group holds about as many.
 CROWDED = 50_000
-BROADCAST_PREFIXES = 250_000
+BROADCAST_PREFIXES = 1_000_000
 WHOLE = 2**31 - 1
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -74,7 +74,7 @@ def _prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text in batch["text"]:
             starts, rolled = chosen_starts(hashed(words_of(text)))
             found.append(rolled[starts[_firsts(starts)]].view(np.int64))
-        marked = batch[["row_id", "text_key"]].assign(prefixes=pd.Series(found, batch.index, object))
+        marked = batch[["row_key", "text_key"]].assign(prefixes=pd.Series(found, batch.index, object))
         yield marked[[len(f) > 0 for f in found]]
 
 
@@ -82,7 +82,7 @@ def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For the listed prefixes of each text: the words of all windows that chose them."""
     for batch in batches:
         rows = []
-        for row_id, key, text, places in zip(*(batch[c] for c in ("row_id", "text_key", "text", "places"))):
+        for key, text, places in zip(batch["row_key"], batch["text"], batch["places"]):
             h = hashed(words_of(text))
             starts, rolled = chosen_starts(h)
             first = _firsts(starts)
@@ -90,22 +90,22 @@ def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for i in places:
                 a, b = int(first[i]), int(end[i])
                 x = int(starts[a])
-                rows.append((int(rolled[x].view(np.int64)), row_id, key, a, x - a, b - a, h[a : b - 1 + WINDOW].tobytes()))
-        yield pd.DataFrame(rows, columns=["prefix", "row_id", "text_key", "start", "before", "windows", "words"])
+                rows.append((int(rolled[x].view(np.int64)), key, a, x - a, b - a, h[a : b - 1 + WINDOW].tobytes()))
+        yield pd.DataFrame(rows, columns=["prefix", "row_key", "start", "before", "windows", "words"])
 
 
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For the listed prefixes of each text: every window that chose them, as a digest."""
     for batch in batches:
         rows = []
-        for row_id, key, text, places in zip(*(batch[c] for c in ("row_id", "text_key", "text", "places"))):
+        for key, text, places in zip(batch["row_key"], batch["text"], batch["places"]):
             h = hashed(words_of(text))
             starts, _ = chosen_starts(h)
             end = np.append(_firsts(starts), len(starts))
             for i in places:
                 for p in range(end[i], end[i + 1]):
-                    rows.append((xxhash.xxh3_128_digest(h[p : p + WINDOW].tobytes()), row_id, key, int(p)))
-        yield pd.DataFrame(rows, columns=["window", "row_id", "text_key", "start"])
+                    rows.append((xxhash.xxh3_128_digest(h[p : p + WINDOW].tobytes()), key, int(p)))
+        yield pd.DataFrame(rows, columns=["window", "row_key", "start"])
 
 
 def repeats(group: pd.DataFrame) -> pd.DataFrame:
@@ -147,7 +147,7 @@ def repeats(group: pd.DataFrame) -> pd.DataFrame:
     prefix_at = rows["start"].to_numpy(np.int64) + before[found]
     return pd.DataFrame(
         {
-            "row_id": rows["row_id"].to_numpy(), "text_key": rows["text_key"].to_numpy(),
+            "row_key": rows["row_key"].to_numpy(),
             "first": prefix_at - farthest[found], "end": prefix_at - nearest[found] + WINDOW,
         }
     )
@@ -170,61 +170,52 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"row_id": batch["row_id"], "text": texts, "n_words": counts, "n_removed": removed})
 
 
-def _places(table: DataFrame, docs: DataFrame) -> DataFrame:
-    """``docs`` with the numbers of the prefixes listed for them in ``table``."""
-    listed = table.groupBy("row_id", "text_key").agg(F.collect_list("place").alias("places"))
-    return docs.join(listed, ["row_id", "text_key"])
-
-
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """``(row_id, text_key, first, end)``: ranges of words, end exclusive, that repeated windows cover.
+    """``(row_key, first, end)``: ranges of words, end exclusive, that repeated windows cover.
 
-    ``docs`` has ``row_id``, ``text_key`` (equal for equal texts) and ``text``, none of them
-    null. A text that occurs twice is covered as a whole.
+    ``docs`` has ``row_key`` (equal for equal rows), ``text_key`` (equal for equal texts) and
+    ``text``, none of them null. A text that occurs twice is covered as a whole.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "passage-prefixes")
-    docs.mapInPandas(_prefixes, "row_id string, text_key string, prefixes array<long>").write.parquet(path)
-    marks = spark.read.parquet(path)
-    texts = marks.groupBy("text_key").agg(
-        F.count("*").alias("copies"), F.min("row_id").alias("row_id"), F.first("prefixes").alias("prefixes")
+    marked = docs.select("row_key", "text_key", "text").mapInPandas(
+        _prefixes, "row_key binary, text_key binary, prefixes array<long>"
     )
-    copied = SizedLookup.build(
-        marks.groupBy("text_key").agg(F.count("*").alias("copies")).where("copies > 1"),
-        key="text_key", weight="copies", max_broadcast_rows=BROADCAST_PREFIXES,
-    )
-    whole = copied.inner(marks.select("row_id", "text_key"), "text_key").select(
-        "row_id", "text_key", F.lit(0).cast("long").alias("first"), F.lit(WHOLE).cast("long").alias("end")
+    marked.withColumn("mark", F.monotonically_increasing_id()).write.parquet(path)
+    marks = spark.read.parquet(path)
+    copies = marks.groupBy("text_key").agg(F.count("*").alias("copies"), F.min("mark").alias("lead")).where("copies > 1")
+    copies = SizedLookup.build(copies, key="text_key", weight="copies", max_broadcast_rows=BROADCAST_PREFIXES)
+    whole = copies.inner(marks.select("row_key", "text_key"), "text_key").select(
+        "row_key", F.lit(0).cast("long").alias("first"), F.lit(WHOLE).cast("long").alias("end")
     )
 
-    suffixes = texts.select("row_id", "text_key", F.posexplode("prefixes").alias("place", "prefix"))
+    texts = copies.left(marks, "text_key").where("lead is null or lead = mark")
+    suffixes = texts.select("row_key", F.posexplode("prefixes").alias("place", "prefix"))
     shared = suffixes.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1")
     shared = SizedLookup.build(
-        shared.withColumn("size", F.col("n")), key="prefix", weight="n", max_broadcast_rows=BROADCAST_PREFIXES
+        shared.withColumn("crowded", F.col("n") > CROWDED), key="prefix", weight="n", max_broadcast_rows=BROADCAST_PREFIXES
     )
     path = scratch_path(spark, "passage-suffixes")
-    shared.inner(suffixes, "prefix").select("row_id", "text_key", "place", "size").write.parquet(path)
+    shared.inner(suffixes, "prefix").select("row_key", "place", "crowded").write.parquet(path)
     found = spark.read.parquet(path)
-    crowded = F.col("size") > CROWDED
-    few, many = found.agg(F.count_if(~crowded), F.count_if(crowded)).first()
-
-    groups = -(-few // CROWDED) or 1
-    schema = "prefix long, row_id string, text_key string, start long, before int, windows int, words binary"
-    held = _places(found.where(~crowded), docs).select("row_id", "text_key", "text", "places").mapInPandas(_suffixes, schema)
-    covered = held.groupBy(F.pmod(F.xxhash64("prefix"), F.lit(groups)).alias("group")).applyInPandas(
-        repeats, "row_id string, text_key string, first long, end long"
-    )
+    few, many = found.agg(F.count_if(~F.col("crowded")), F.count_if("crowded")).first()
+
+    def read_again(crowded: bool, read, schema: str) -> DataFrame:
+        listed = found.where(F.col("crowded") == crowded).groupBy("row_key").agg(F.collect_list("place").alias("places"))
+        return docs.join(listed, "row_key").mapInPandas(read, schema)
+
+    held = read_again(False, _suffixes, "prefix long, row_key binary, start long, before int, windows int, words binary")
+    group = F.pmod(F.xxhash64("prefix"), F.lit(-(-few // CROWDED) or 1))
+    covered = held.groupBy(group.alias("group")).applyInPandas(repeats, "row_key binary, first long, end long")
     if many:
-        schema = "window binary, row_id string, text_key string, start long"
-        windows = _places(found.where(crowded), docs).select("row_id", "text_key", "text", "places").mapInPandas(_windows, schema)
+        windows = read_again(True, _windows, "window binary, row_key binary, start long")
         again = SizedLookup.build(
             windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1"),
             key="window", weight="n", max_broadcast_rows=BROADCAST_PREFIXES,
         )
         start = F.col("start")
-        covered = covered.unionByName(
-            again.inner(windows, "window").select("row_id", "text_key", start.alias("first"), (start + WINDOW).alias("end"))
-        )
+        windows = again.inner(windows, "window").select("row_key", start.alias("first"), (start + WINDOW).alias("end"))
+        covered = covered.unionByName(windows)
     return whole.unionByName(covered)
 
 
@@ -240,14 +231,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     are dropped, and an empty table gives no rows.
     """
     kind = docs.schema["doc_id"].dataType
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select(
-        F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("row_id"), F.md5(text).alias("text_key"), text.alias("text")
-    )
-    path = scratch_path(docs.sparkSession, "repeated-passages")
-    ranges = repeated_ranges(rows).groupBy("row_id", "text_key")
-    ranges.agg(F.collect_list(F.struct("first", "end")).alias("ranges")).write.parquet(path)
-    ranges = docs.sparkSession.read.parquet(path)
-    cut = rows.join(ranges, ["row_id", "text_key"], "left").select("row_id", "text", "ranges")
-    cut = cut.mapInPandas(_cut, "row_id string, text string, n_words long, n_removed long")
-    return cut.select(F.nullif("row_id", F.lit("")).cast(kind).alias("doc_id"), "text", "n_words", "n_removed")
+    row_id, text = F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce("text", F.lit(""))
+    rows = docs.select(row_id.alias("row_id"), text.alias("text"), F.unhex(F.md5(text)).alias("text_key"))
+    # Both joins with the texts use the same key and columns, and a key that is never null gets no
+    # filter in one of them only. So the plan shuffles the texts once.
+    row_key = F.unhex(F.md5(F.concat("row_id", F.lit(":"), F.hex("text_key"))))
+    rows = rows.withColumn("row_key", F.coalesce(row_key, F.lit(b"")))
+    ranges = repeated_ranges(rows).groupBy("row_key").agg(F.collect_list(F.struct("first", "end")).alias("ranges"))
+    cut = rows.join(ranges, "row_key", "left").mapInPandas(_cut, "row_id string, text string, n_words long, n_removed long")
+    return cut.select(F.nullif("row_id", F.lit("")).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "text", "n_words", "n_removed")
