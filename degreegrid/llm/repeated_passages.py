@@ -7,9 +7,11 @@ same one, so every repeated window shows as a deep inner node of the tree of the
 that start there, together with the words in front of them.
 
 * A prefix that occurs once has no inner node below it; its suffixes are left out.
-* Suffixes of the other prefixes are dealt to tasks in groups that fit into memory. Each
+* Where all words around a prefix occur twice, its windows repeat for certain. Only one
+  suffix of each such kind enters a tree.
+* The suffixes that are left are dealt to tasks in groups that fit into memory. Each
   task sorts its suffixes and reads the nodes from the lengths that neighbours share.
-* Where too many suffixes share 8 words, the prefix grows to the whole window. Such a
+* Where too many of them share 8 words, the prefix grows to the whole window. Such a
   prefix is a deep node by itself if it occurs twice, so it is counted instead of gathered.
 
 Exact copies of a text are found first; only one of them enters the trees.
@@ -32,7 +34,7 @@ WINDOW = 35
 PREFIX = 8
 # More suffixes than this under one prefix lengthen it; a group holds about as many.
 CROWDED = 50_000
-BROADCAST_PREFIXES = 1_000_000
+BROADCAST_KEYS = 1_000_000
 WHOLE = 2**31 - 1
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -62,20 +64,26 @@ def chosen_starts(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(len(inside)) + inside.argmin(axis=1), rolled
 
 
-def _firsts(starts: np.ndarray) -> np.ndarray:
-    """The first window of every chosen prefix."""
-    return np.flatnonzero(np.diff(starts, prepend=-1))
-
-
 def _prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The chosen prefixes of every text that has a window."""
+    """The chosen prefixes of every text that has a window.
+
+    For each one: its hash, a hash of all words of the windows that chose it, the first of
+    these windows, their number, and how far behind the first one's start the prefix lies.
+    """
     for batch in batches:
         found = []
         for text in batch["text"]:
-            starts, rolled = chosen_starts(hashed(words_of(text)))
-            found.append(rolled[starts[_firsts(starts)]].view(np.int64))
-        marked = batch[["row_key", "text_key"]].assign(prefixes=pd.Series(found, batch.index, object))
-        yield marked[[len(f) > 0 for f in found]]
+            h = hashed(words_of(text))
+            starts, rolled = chosen_starts(h)
+            first = np.flatnonzero(np.diff(starts, prepend=-1))
+            windows = np.diff(first, append=len(starts))
+            at = starts[first]
+            around = [xxhash.xxh3_64_intdigest(h[a : a + n - 1 + WINDOW].tobytes()) for a, n in zip(first, windows)]
+            found.append((rolled[at].view(np.int64), np.array(around, np.uint64).view(np.int64), first, windows, at - first))
+        marked = batch[["row_key", "text_key"]].copy()
+        for i, name in enumerate(("prefix", "around", "first", "windows", "before")):
+            marked[name] = pd.Series([f[i] for f in found], batch.index, object)
+        yield marked[[len(f[0]) > 0 for f in found]]
 
 
 def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,14 +92,10 @@ def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for key, text, places in zip(batch["row_key"], batch["text"], batch["places"]):
             h = hashed(words_of(text))
-            starts, rolled = chosen_starts(h)
-            first = _firsts(starts)
-            end = np.append(first[1:], len(starts))
-            for i in places:
-                a, b = int(first[i]), int(end[i])
-                x = int(starts[a])
-                rows.append((int(rolled[x].view(np.int64)), key, a, x - a, b - a, h[a : b - 1 + WINDOW].tobytes()))
-        yield pd.DataFrame(rows, columns=["prefix", "row_key", "start", "before", "windows", "words"])
+            for p in places:
+                words = h[p["first"] : p["first"] + p["windows"] - 1 + WINDOW].tobytes()
+                rows.append((p["prefix"], key, p["first"], p["before"], p["windows"], words))
+        yield pd.DataFrame(rows, columns=["prefix", "row_key", "first", "before", "windows", "words"])
 
 
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,12 +104,10 @@ def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for key, text, places in zip(batch["row_key"], batch["text"], batch["places"]):
             h = hashed(words_of(text))
-            starts, _ = chosen_starts(h)
-            end = np.append(_firsts(starts), len(starts))
-            for i in places:
-                for p in range(end[i], end[i + 1]):
-                    rows.append((xxhash.xxh3_128_digest(h[p : p + WINDOW].tobytes()), key, int(p)))
-        yield pd.DataFrame(rows, columns=["window", "row_key", "start"])
+            for p in places:
+                for first in range(p["first"], p["first"] + p["windows"]):
+                    rows.append((xxhash.xxh3_128_digest(h[first : first + WINDOW].tobytes()), key, first))
+        yield pd.DataFrame(rows, columns=["window", "row_key", "first"])
 
 
 def repeats(group: pd.DataFrame) -> pd.DataFrame:
@@ -144,7 +146,7 @@ def repeats(group: pd.DataFrame) -> pd.DataFrame:
         nearest[again[nearest[again] < 0]] = o
     found = np.flatnonzero(farthest >= 0)
     rows = group.iloc[order[found]]
-    prefix_at = rows["start"].to_numpy(np.int64) + before[found]
+    prefix_at = rows["first"].to_numpy(np.int64) + before[found]
     return pd.DataFrame(
         {
             "row_key": rows["row_key"].to_numpy(),
@@ -178,45 +180,61 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "passage-prefixes")
+    fields = ("prefix", "around", "first", "windows", "before")
     marked = docs.select("row_key", "text_key", "text").mapInPandas(
-        _prefixes, "row_key binary, text_key binary, prefixes array<long>"
+        _prefixes,
+        "row_key binary, text_key binary, prefix array<long>, around array<long>, first array<int>, "
+        "windows array<int>, before array<int>",
     )
     marked.withColumn("mark", F.monotonically_increasing_id()).write.parquet(path)
     marks = spark.read.parquet(path)
     copies = marks.groupBy("text_key").agg(F.count("*").alias("copies"), F.min("mark").alias("lead")).where("copies > 1")
-    copies = SizedLookup.build(copies, key="text_key", weight="copies", max_broadcast_rows=BROADCAST_PREFIXES)
+    copies = SizedLookup.build(copies, key="text_key", weight="copies", max_broadcast_rows=BROADCAST_KEYS)
     whole = copies.inner(marks.select("row_key", "text_key"), "text_key").select(
-        "row_key", F.lit(0).cast("long").alias("first"), F.lit(WHOLE).cast("long").alias("end")
+        "row_key", F.lit(0).alias("first"), F.lit(WHOLE).alias("end")
     )
 
     texts = copies.left(marks, "text_key").where("lead is null or lead = mark")
-    suffixes = texts.select("row_key", F.posexplode("prefixes").alias("place", "prefix"))
+    suffixes = texts.select("row_key", F.inline(F.arrays_zip(*fields)))
     shared = suffixes.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1")
-    shared = SizedLookup.build(
-        shared.withColumn("crowded", F.col("n") > CROWDED), key="prefix", weight="n", max_broadcast_rows=BROADCAST_PREFIXES
-    )
+    shared = SizedLookup.build(shared, key="prefix", weight="n", max_broadcast_rows=BROADCAST_KEYS)
     path = scratch_path(spark, "passage-suffixes")
-    shared.inner(suffixes, "prefix").select("row_key", "place", "crowded").write.parquet(path)
+    place = F.struct("prefix", "first", "windows", "before").alias("place")
+    shared.inner(suffixes, "prefix").select("row_key", F.struct("prefix", "around").alias("kind"), place).write.parquet(path)
     found = spark.read.parquet(path)
-    few, many = found.agg(F.count_if(~F.col("crowded")), F.count_if("crowded")).first()
 
-    def read_again(crowded: bool, read, schema: str) -> DataFrame:
-        listed = found.where(F.col("crowded") == crowded).groupBy("row_key").agg(F.collect_list("place").alias("places"))
+    path = scratch_path(spark, "passage-kinds")
+    found.groupBy("kind").agg(F.count("*").alias("n"), F.min(F.struct("row_key", "place")).alias("lead")).write.parquet(path)
+    kinds = spark.read.parquet(path)
+    twice = SizedLookup.build(
+        kinds.where("n > 1").select("kind", "n"), key="kind", weight="n", max_broadcast_rows=BROADCAST_KEYS
+    )
+    end = F.col("place.first") + F.col("place.windows") - 1 + WINDOW
+    certain = twice.inner(found, "kind").select("row_key", "place.first", end.alias("end"))
+
+    crowds = kinds.groupBy("kind.prefix").agg(F.count("*").alias("size")).where(F.col("size") > CROWDED)
+    crowds = SizedLookup.build(crowds, key="prefix")
+    leads = crowds.left(kinds.select("lead.*", "kind.prefix"), "prefix")
+
+    def read_again(leads: DataFrame, read, schema: str) -> DataFrame:
+        listed = leads.groupBy("row_key").agg(F.collect_list("place").alias("places"))
         return docs.join(listed, "row_key").mapInPandas(read, schema)
 
-    held = read_again(False, _suffixes, "prefix long, row_key binary, start long, before int, windows int, words binary")
-    group = F.pmod(F.xxhash64("prefix"), F.lit(-(-few // CROWDED) or 1))
-    covered = held.groupBy(group.alias("group")).applyInPandas(repeats, "row_key binary, first long, end long")
-    if many:
-        windows = read_again(True, _windows, "window binary, row_key binary, start long")
+    held = read_again(
+        leads.where("size is null"), _suffixes,
+        "prefix long, row_key binary, first int, before int, windows int, words binary",
+    )
+    group = F.pmod(F.xxhash64("prefix"), F.lit(-(-kinds.count() // CROWDED) or 1))
+    covered = held.groupBy(group.alias("group")).applyInPandas(repeats, "row_key binary, first int, end int")
+    if crowds.rows:
+        windows = read_again(leads.where("size is not null"), _windows, "window binary, row_key binary, first int")
         again = SizedLookup.build(
             windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1"),
-            key="window", weight="n", max_broadcast_rows=BROADCAST_PREFIXES,
+            key="window", weight="n", max_broadcast_rows=BROADCAST_KEYS,
         )
-        start = F.col("start")
-        windows = again.inner(windows, "window").select("row_key", start.alias("first"), (start + WINDOW).alias("end"))
+        windows = again.inner(windows, "window").select("row_key", "first", (F.col("first") + WINDOW).alias("end"))
         covered = covered.unionByName(windows)
-    return whole.unionByName(covered)
+    return whole.unionByName(certain).unionByName(covered)
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:

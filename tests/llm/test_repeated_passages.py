@@ -48,10 +48,10 @@ def corpus():
     return rows
 
 
-@pytest.mark.parametrize("crowded,broadcast", [(50_000, 250_000), (12, 5)])
+@pytest.mark.parametrize("crowded,broadcast", [(50_000, 250_000), (3, 5)])
 def test_equals_a_count_of_all_windows(spark, monkeypatch, crowded, broadcast):
     monkeypatch.setattr(P, "CROWDED", crowded)
-    monkeypatch.setattr(P, "BROADCAST_PREFIXES", broadcast)
+    monkeypatch.setattr(P, "BROADCAST_KEYS", broadcast)
     rows = corpus()
     assert answer(spark, rows) == brute(rows)
 
