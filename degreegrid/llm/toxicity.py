@@ -21,7 +21,7 @@ import zstandard as zstd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from degreegrid.llm.labelled import calibrate, labelled_sample, sigmoid
+from degreegrid.llm.labelled import calibrate, fit_in_task, labelled_rows, sigmoid
 
 DICTIONARY_BYTES = 16384
 SAVINGS = (1.5, 2.0, 2.5, 3.0, 4.0, 5.0)
@@ -137,13 +137,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 40) -> np.ndarray:
     return w
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 4000) -> ToxicityModel:
-    """Fit dictionaries and thresholds on at most ``per_class`` labelled texts of each class.
-
-    A third of the sample stays out of the dictionaries and sets the weights and
-    the threshold. Without labels of both classes every text scores alike.
-    """
-    texts, y = labelled_sample(docs, labels, label, per_class)
+def _fit(texts: list[str], y: np.ndarray) -> ToxicityModel:
     held = np.arange(len(y)) % 3 == 0
     toxic, ordinary = train_dictionaries([t for t, h in zip(texts, held, strict=True) if not h], y[~held])
     scorer = WindowScorer(toxic, ordinary)
@@ -154,6 +148,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per
     return ToxicityModel(toxic, ordinary, tuple(float(v) for v in w), slope, offset)
 
 
+def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 4000) -> ToxicityModel:
+    """Fit dictionaries and thresholds on at most ``per_class`` labelled texts of each class, in one task.
+
+    A third of the sample stays out of the dictionaries and sets the weights and
+    the threshold. Without labels of both classes every text scores alike.
+    """
+    return fit_in_task(labelled_rows(docs, labels, label, per_class), _fit)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``score`` (0 to 1) and ``worst_window`` to every row; a null text counts as empty.
 
