@@ -63,7 +63,11 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_key(data: bytes) -> bool:
-    """True for a key encoding whose outer and nested lengths are all consistent."""
+    """True for a private key's encoding whose outer and nested lengths are all consistent.
+
+    Private keys open with a short version number or, when encrypted, hold a
+    cipher's parameters and a string of bytes. Public keys and certificates do neither.
+    """
     if data.startswith(OPENSSH_MAGIC):
         size = int.from_bytes(data[15:19], "big")
         return len(data) >= 19 + size and data[19 : 19 + size].isascii()
@@ -73,6 +77,10 @@ def is_key(data: bytes) -> bool:
     inner = _elements(outer[0][1])
     if not inner or len(inner) < 2:
         return False
+    versioned = inner[0][0] == 0x02 and len(inner[0][1]) == 1
+    encrypted = [tag for tag, _ in inner] == [0x30, 0x04]
+    if not (versioned or encrypted):
+        return False
     return all(tag & 0x20 == 0 or _elements(value) is not None for tag, value in inner)
 
 
@@ -105,7 +113,11 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
 
 
 def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``secrets``, the array of ``(kind, start, end)``, to every row; a null text has none."""
+    """Add ``secrets``, the array of ``(kind, start, end)``, to every row; a null text has none.
+
+    A column ``secrets`` that the input already has is replaced. Rows are scanned on
+    their own, so repeated rows get equal results.
+    """
 
     @F.pandas_udf("array<struct<kind:string,start:long,end:long>>")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
