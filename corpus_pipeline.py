@@ -36,10 +36,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates; of rows with one id, one stays. Rows without an id all stay."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.select(*COLUMNS).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.select(*COLUMNS).where("doc_id is null"))
+    """One document of each group of near duplicates.
+
+    Documents are told apart by id and text, so that different texts under one id, or
+    under none, all count; of fully repeated rows one stays.
+    """
+    named = docs.select(*COLUMNS).withColumn("row", F.xxhash64("doc_id", "text"))
+    kept = near_duplicates(named, key="row").where("kept").select(F.col("doc_id").alias("row"))
+    return named.join(kept, "row", "left_semi").dropDuplicates(["row"]).select(*COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
