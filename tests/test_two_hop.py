@@ -7,6 +7,7 @@ from degreegrid.operators import two_hop as T
 from degreegrid.operators.grid import adaptive_hub_grid, adaptive_lookup, cell_work, grid_lookup, hub_grid, salt_in, salt_out
 from degreegrid.operators.hubs import threshold_hubs
 from degreegrid.operators.profile import degree_profile
+from degreegrid.plans import follows_jobs
 from tests.helpers import bag, brute_paths, edges_df
 
 
@@ -139,3 +140,19 @@ def test_partitions_grow_with_the_cells_within_bounds(spark):
     assert partitions(2) == 25
     assert partitions(4) == 50
     assert partitions(1000) == MOST_PARTITIONS * session
+
+
+# What each job returns for a hub with 2,000 edges in and 2,000 out.
+COUNTS = {
+    "two_hop_plan_compare": {(plan, 4_000_000) for plan in ("plain", "branch", "unified", "salt1d", "adaptive")},
+}
+
+
+@pytest.mark.parametrize("job", COUNTS)
+def test_counting_joins_no_more_rows_than_edges(spark, tmp_path, monkeypatch, job):
+    edges = spark.range(2000).selectExpr("id + 1 as src", "0L as dst").unionAll(spark.range(2000).selectExpr("0L", "id + 5000"))
+    edges.selectExpr("*", "current_timestamp() as created_at", "'web' as origin").write.parquet(f"{tmp_path}/follows.parquet")
+    joined, number = [], T._number
+    monkeypatch.setattr(T, "_number", lambda rows, *where: joined.append(rows) or number(rows, *where))
+    assert {tuple(r) for r in getattr(follows_jobs, job)(spark, str(tmp_path)).collect()} == COUNTS[job]
+    assert all(rows.count() <= 4000 for rows in joined) and joined
