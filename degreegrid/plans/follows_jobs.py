@@ -396,7 +396,8 @@ def two_hop_count_branch(
 ) -> DataFrame:
     """Path count, hub paths and non-hub paths by the branch plan."""
     e = _edges(spark, tables_dir)
-    return T.branch_count(e, _hub_lookup(degree_profile(e), theta, cells))
+    first, second = T.bundled(e)
+    return T.branch_count(first, _hub_lookup(degree_profile(e), theta, cells), second)
 
 
 def two_hop_count_salt1d(

@@ -145,6 +145,7 @@ def test_partitions_grow_with_the_cells_within_bounds(spark):
 # What each job returns for a hub with 2,000 edges in and 2,000 out.
 COUNTS = {
     "two_hop_plan_compare": {(plan, 4_000_000) for plan in ("plain", "branch", "unified", "salt1d", "adaptive")},
+    "two_hop_count_branch": {(4_000_000, 4_000_000, 0)},
 }
 
 
