@@ -405,7 +405,8 @@ def two_hop_count_salt1d(
 ) -> DataFrame:
     """Path count and shipped rows with 1-D salting of hubs."""
     e = _edges(spark, tables_dir)
-    return T.salt1d_count(e, _hub_lookup(degree_profile(e), theta, cells, "salt1d"))
+    first, second = T.bundled(e)
+    return T.salt1d_count(first, _hub_lookup(degree_profile(e), theta, cells, "salt1d"), second)
 
 
 def two_hop_count_algebraic(spark: SparkSession, tables_dir: str) -> DataFrame:
