@@ -380,7 +380,7 @@ def cell_work_total(
 
 def two_hop_count_plain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Path count by one plain self-join."""
-    return T.count_paths(T.plain_paths(_edges(spark, tables_dir)))
+    return T.count_paths(T.plain_paths(*T.bundled(_edges(spark, tables_dir))))
 
 
 def two_hop_count_unified(

@@ -147,6 +147,7 @@ COUNTS = {
     "two_hop_plan_compare": {(plan, 4_000_000) for plan in ("plain", "branch", "unified", "salt1d", "adaptive")},
     "two_hop_count_branch": {(4_000_000, 4_000_000, 0)},
     "two_hop_count_salt1d": {(4_000_000, 4000 + 2000 + 200_000)},
+    "two_hop_count_plain": {(4_000_000,)},
 }
 
 
