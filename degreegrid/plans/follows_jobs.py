@@ -330,7 +330,8 @@ def two_hop_count_adaptive(
     e = _edges(spark, tables_dir)
     target = theta if target_cell_work is None else target_cell_work
     grid = G.adaptive_hub_grid(threshold_hubs(degree_profile(e), theta), target, max_cells)
-    return T.count_paths(T.unified_paths(e, G.grid_lookup(grid)))
+    first, second = T.bundled(e)
+    return T.count_paths(T.unified_paths(first, G.grid_lookup(grid), second))
 
 
 def grid_cost(spark: SparkSession, tables_dir: str, theta: int = DEFAULT_THETA, cells: int = DEFAULT_CELLS) -> DataFrame:

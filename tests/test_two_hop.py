@@ -148,6 +148,7 @@ COUNTS = {
     "two_hop_count_branch": {(4_000_000, 4_000_000, 0)},
     "two_hop_count_salt1d": {(4_000_000, 4000 + 2000 + 200_000)},
     "two_hop_count_plain": {(4_000_000,)},
+    "two_hop_count_adaptive": {(4_000_000,)},
 }
 
 
