@@ -389,7 +389,8 @@ def two_hop_count_unified(
 ) -> DataFrame:
     """Path count by the single-pass grid plan."""
     e = _edges(spark, tables_dir)
-    return T.count_paths(T.unified_paths(e, _hub_lookup(degree_profile(e), theta, cells)))
+    first, second = T.bundled(e)
+    return T.count_paths(T.unified_paths(first, _hub_lookup(degree_profile(e), theta, cells), second))
 
 
 def two_hop_count_branch(

@@ -149,6 +149,7 @@ COUNTS = {
     "two_hop_count_salt1d": {(4_000_000, 4000 + 2000 + 200_000)},
     "two_hop_count_plain": {(4_000_000,)},
     "two_hop_count_adaptive": {(4_000_000,)},
+    "two_hop_count_unified": {(4_000_000,)},
 }
 
 
